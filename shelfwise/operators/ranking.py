@@ -50,3 +50,29 @@ def ntile_from_position(position: Column, total: Column, n: int) -> Column:
     big = r * (q + 1)
     return F.when(position <= big, F.floor((position - 1) / (q + 1)) + 1) \
         .otherwise(r + F.floor((position - big - 1) / q) + 1).cast("int")
+
+
+def grouped_median(df: DataFrame, group: list[str], value: str,
+                   name: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values when even).
+
+    Spark's exact ``percentile`` keeps every value of a group in one task's memory;
+    here rows are instead numbered in (group, value) order with ``with_position``, each
+    group's first position comes from a table of per-group counts (one row per group),
+    and only the one or two middle rows of each group are kept and averaged.
+    Null values are ignored; groups with no values are absent.
+    """
+    vals = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    order = [F.col(g).asc_nulls_first() for g in group] + [F.col("_v").asc()]
+    placed = with_position(vals, order, "_pos")
+    sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    gorder = Window.orderBy(*[F.col(g).asc_nulls_first() for g in group])
+    starts = sizes.select(*group, "_n", F.coalesce(
+        F.sum("_n").over(gorder.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_start"))
+    joined = placed.join(F.broadcast(starts), [placed[g].eqNullSafe(starts[g]) for g in group])
+    rank = F.col("_pos") - F.col("_start")
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.floor(F.col("_n") / 2) + 1
+    middle = joined.where((rank == lo) | (rank == hi))
+    return middle.groupBy(*[placed[g] for g in group]).agg(F.avg("_v").alias(name))
