@@ -106,3 +106,47 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .parquet(path))
+
+
+# ---------------------------------------------------------------- versioned tables
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def version_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/v{version:08d}"
+
+
+def write_version(df: DataFrame, table: str, version: int) -> str:
+    """Write ``df`` as version ``version`` of a merge-maintained table.
+
+    A merge reads the current version and writes the next one next to it, so the
+    table is never overwritten while it is read; a rewrite of the same version (a
+    replayed batch) replaces only that version.
+    """
+    path = version_path(table, version)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    """Highest committed version number of a merge-maintained table, or None."""
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                    status.getPath(), "_SUCCESS")):
+                n = int(name[1:])
+                best = n if best is None or n > best else best
+    return best
+
+
+def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
+    return spark.read.parquet(version_path(table, version))
