@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.casts import REVENUE, strict_long
-from shelfwise.functions.dates import strict_date
+from shelfwise.functions.dates import lenient_date
 from shelfwise.functions.missing import present
 from shelfwise.operators.cleaning import customer_keys, priced_books
 
@@ -31,9 +31,11 @@ def enrich_orders(raw_orders: DataFrame, raw_customers: DataFrame,
                   raw_books: DataFrame) -> DataFrame:
     """The enriched order lines (12 columns, see ``ENRICHED_COLUMNS``).
 
-    quantity and order_date are parsed strictly, guarded by the matched customer key:
-    the expressions reference the customer side of the join, so the optimizer cannot
-    evaluate them on lines the customer rule rejects.
+    order_date is parsed here without raising: the optimizer may evaluate a filter on
+    it below the customer join, i.e. on lines the customer rule rejects, whose dates
+    are allowed to be bad. Jobs that must fail on a bad date of a kept line run
+    ``validate_dates`` (one pass over the date columns) before they write or return.
+    quantity is parsed strictly.
     """
     orders = raw_orders.select(
         present("order_id").alias("order_id"),
@@ -51,7 +53,7 @@ def enrich_orders(raw_orders: DataFrame, raw_customers: DataFrame,
 
     matched = F.col("customer_key").isNotNull()
     quantity = strict_long(F.when(matched, F.col("_quantity")), "orders.quantity")
-    order_date = strict_date(F.when(matched, F.col("_order_date")), "orders.order_date")
+    order_date = lenient_date(F.col("_order_date"))
     return kept.select(
         "order_id", "customer_id", "book_id",
         quantity.alias("quantity"),
