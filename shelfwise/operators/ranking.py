@@ -52,27 +52,46 @@ def ntile_from_position(position: Column, total: Column, n: int) -> Column:
         .otherwise(r + F.floor((position - big - 1) / q) + 1).cast("int")
 
 
+def with_group_position(df: DataFrame, group: list[str], order: list[Column],
+                        name: str = "position") -> DataFrame:
+    """Add ``name`` = 1-based position of each row within its group, in ``order``.
+
+    One ``with_position`` over (group, order) numbers all groups at once; each group's
+    first position comes from a table of per-group counts (one row per group, broadcast),
+    so a large group is still spread over many tasks.
+    """
+    gorder = [F.col(g).asc_nulls_first() for g in group]
+    placed = with_position(df, gorder + order, "_pos")
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
+                          F.coalesce(F.sum("_n").over(
+                              Window.orderBy(*[F.col(g).asc_nulls_first() for g in group])
+                              .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+                          .alias("_start"))
+    cond = None
+    for i, g in enumerate(group):
+        c = placed[g].eqNullSafe(starts[f"_g{i}"])
+        cond = c if cond is None else cond & c
+    return (placed.join(F.broadcast(starts), cond)
+            .withColumn(name, (F.col("_pos") - F.col("_start")).cast("int"))
+            .drop("_pos", "_start", *[f"_g{i}" for i in range(len(group))]))
+
+
 def grouped_median(df: DataFrame, group: list[str], value: str,
                    name: str = "median") -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values when even).
 
     Spark's exact ``percentile`` keeps every value of a group in one task's memory;
-    here rows are instead numbered in (group, value) order with ``with_position``, each
-    group's first position comes from a table of per-group counts (one row per group),
-    and only the one or two middle rows of each group are kept and averaged.
+    here rows are numbered within their group by ``with_group_position`` and only the
+    one or two middle rows of each group are kept and averaged.
     Null values are ignored; groups with no values are absent.
     """
     vals = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    order = [F.col(g).asc_nulls_first() for g in group] + [F.col("_v").asc()]
-    placed = with_position(vals, order, "_pos")
+    placed = with_group_position(vals, group, [F.col("_v").asc()], "_rank")
     sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    gorder = Window.orderBy(*[F.col(g).asc_nulls_first() for g in group])
-    starts = sizes.select(*group, "_n", F.coalesce(
-        F.sum("_n").over(gorder.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_start"))
-    joined = placed.join(F.broadcast(starts), [placed[g].eqNullSafe(starts[g]) for g in group])
-    rank = F.col("_pos") - F.col("_start")
+    joined = placed.join(F.broadcast(sizes.select(*[F.col(g).alias(f"_s{i}") for i, g in enumerate(group)], "_n")),
+                         [placed[g].eqNullSafe(F.col(f"_s{i}")) for i, g in enumerate(group)])
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
-    middle = joined.where((rank == lo) | (rank == hi))
-    return middle.groupBy(*[placed[g] for g in group]).agg(F.avg("_v").alias(name))
+    middle = joined.where((F.col("_rank") == lo) | (F.col("_rank") == hi))
+    return middle.groupBy(*group).agg(F.avg("_v").alias(name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.missing import present
 from shelfwise.functions.text import fold_key
-from shelfwise.plans.sqltext import p
+from shelfwise.plans.sqltext import BASE_CTES, p
 from shelfwise.sources.exports import RAW_COLUMNS, EXPORT_FILES, read_exports
 
 ORDER_COLUMNS = list(RAW_COLUMNS["orders"])
@@ -229,3 +229,93 @@ def _profile_sql() -> str:
 
 
 COLUMN_PROFILE_SQL = _profile_sql()
+
+
+# ---------------------------------------------------------------- genres
+
+def genre_key(c) -> F.Column:
+    """Genre text folded for matching: trimmed, lower-cased, letters and digits only,
+    so 'Self Help', 'self-help' and 'Self-Help ' share one key."""
+    return F.regexp_replace(fold_key(c), r"[^\p{L}\p{N}]", "")
+
+
+def genre_normalization(raw_books: DataFrame) -> DataFrame:
+    """Map raw genre spellings to one canonical genre per folded key.
+
+    canonical is the trimmed spelling found on most catalogue rows with that key (ties
+    to the smallest text); rows counts catalogue rows with the raw spelling.
+    """
+    raw = (raw_books.select(present("genre").alias("raw_genre"))
+           .where(F.col("raw_genre").isNotNull())
+           .groupBy("raw_genre").agg(F.count(F.lit(1)).alias("rows"))
+           .withColumn("genre_key", genre_key("raw_genre")))
+    spellings = (raw.groupBy("genre_key", F.trim("raw_genre").alias("canonical"))
+                 .agg(F.sum("rows").alias("_n")))
+    w = Window.partitionBy("genre_key").orderBy(F.col("_n").desc(), F.col("canonical").asc())
+    best = (spellings.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+            .select("genre_key", "canonical"))
+    return raw.join(best, "genre_key").select("raw_genre", "genre_key", "canonical",
+                                              F.col("rows").cast("bigint").alias("rows"))
+
+
+def run_genre_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
+    return genre_normalization(read_exports(spark, source_dir).books)
+
+
+GENRE_NORMALIZATION_SQL = f"""
+WITH raw AS (SELECT {p('genre')} AS raw_genre, COUNT(*) AS rows FROM books
+             WHERE {p('genre')} IS NOT NULL GROUP BY 1),
+keyed AS (SELECT *, regexp_replace(lower(trim(raw_genre)), '[^\p{L}\p{N}]', '', 'g') AS genre_key
+          FROM raw),
+sp AS (SELECT genre_key, trim(raw_genre) AS canonical, SUM(rows) AS n FROM keyed GROUP BY 1, 2),
+best AS (SELECT genre_key, canonical FROM (
+           SELECT *, ROW_NUMBER() OVER (PARTITION BY genre_key ORDER BY n DESC, canonical) AS r
+           FROM sp) WHERE r = 1)
+SELECT k.raw_genre, k.genre_key, b.canonical, k.rows
+FROM keyed k JOIN best b ON b.genre_key = k.genre_key
+"""
+
+
+# ---------------------------------------------------------------- canonical cities
+
+def canonical_city_breakdown(enriched: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """city_breakdown over canonical city names: distinct buyers and revenue per city
+    once case and blank variants of its name are merged (missing city is one group).
+
+    The spelling map has one row per distinct raw city text and is joined to the
+    per-customer revenue, which is itself reduced before the join.
+    """
+    mapping = city_normalization(raw_customers).select("raw_city", "canonical")
+    customers = raw_customers.select(present("customer_id").alias("customer_id"),
+                                     present("city").alias("raw_city"))
+    per_customer = enriched.groupBy("customer_id").agg(F.sum("revenue").alias("_rev"))
+    return (customers.join(per_customer, "customer_id")
+            .join(mapping, "raw_city", "left")
+            .groupBy(F.col("canonical").alias("city"))
+            .agg(F.count_distinct("customer_id").alias("unique_customers"),
+                 F.sum("_rev").cast("double").alias("total_revenue"))
+            .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("city").asc_nulls_first()))
+
+
+def run_canonical_city_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.plans.nightly import cleaned
+    exports, t = cleaned(spark, source_dir)
+    return canonical_city_breakdown(t.orders, exports.customers)
+
+
+CANONICAL_CITY_BREAKDOWN_SQL = BASE_CTES + f""",
+raw AS (SELECT {p('city')} AS raw_city, COUNT(*) AS rows FROM shoppers
+        WHERE {p('city')} IS NOT NULL GROUP BY 1),
+sp AS (SELECT lower(trim(raw_city)) AS city_key, trim(raw_city) AS canonical, SUM(rows) AS n
+       FROM raw GROUP BY 1, 2),
+best AS (SELECT city_key, canonical FROM (
+           SELECT *, ROW_NUMBER() OVER (PARTITION BY city_key ORDER BY n DESC, canonical) AS r
+           FROM sp) WHERE r = 1),
+m AS (SELECT r.raw_city, b.canonical FROM raw r JOIN best b ON b.city_key = lower(trim(r.raw_city)))
+SELECT m.canonical AS city, COUNT(DISTINCT e.customer_id) AS unique_customers,
+       CAST(SUM(e.revenue) AS DOUBLE) AS total_revenue
+FROM clean_customers c JOIN enriched e ON c.customer_id = e.customer_id
+LEFT JOIN m ON m.raw_city = c.city
+GROUP BY m.canonical
+ORDER BY SUM(e.revenue) DESC NULLS LAST, m.canonical ASC NULLS FIRST
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.ranking import with_position
+from shelfwise.operators.ranking import with_group_position
 from shelfwise.plans.sqltext import BASE_CTES
 
 DELIVERED = "Delivered"
@@ -178,17 +178,13 @@ ORDER BY avg_rating DESC, b.book_id ASC
 STACKED_COLUMNS = ("report", "position", "label", "amount", "n")
 
 
-def _stack_part(df: DataFrame, report: str, order: list[Column], label: str,
-                amount: str, n: str, bounded: bool) -> DataFrame:
-    if bounded:
-        ranked = df.withColumn("position", F.row_number().over(Window.orderBy(*order)))
-    else:
-        ranked = with_position(df, order)
-    return ranked.select(F.lit(report).alias("report"),
-                         F.col("position").cast("int").alias("position"),
-                         F.col(label).cast("string").alias("label"),
-                         F.col(amount).cast("double").alias("amount"),
-                         F.col(n).cast("bigint").alias("n"))
+def _stack_rows(df: DataFrame, report: str, label: str, amount: str, n: str,
+                key: str) -> DataFrame:
+    return df.select(F.lit(report).alias("report"),
+                     F.col(label).cast("string").alias("label"),
+                     F.col(amount).cast("double").alias("amount"),
+                     F.col(n).cast("bigint").alias("n"),
+                     F.col(key).cast("string").alias("_key"))
 
 
 def stack_reports(top: DataFrame, genres: DataFrame, cities: DataFrame,
@@ -197,16 +193,23 @@ def stack_reports(top: DataFrame, genres: DataFrame, cities: DataFrame,
 
     ``top`` and ``rated`` are the keyed forms (with customer_id / book_id) so that
     positions follow the full tie-breaking order. The top-k report is bounded by k and
-    numbered with a plain window; the others are numbered without a global window.
+    numbered with a plain window; the other three, which grow with the catalogue and
+    the city list, are numbered together by one distributed per-report numbering
+    (all three orders are amount descending, then the group key ascending).
     """
-    return (_stack_part(top, "top_customers", top_customers_order(),
-                        "name", "total_spent", "num_orders", bounded=True)
-            .unionByName(_stack_part(genres, "genre_popularity", genre_order(),
-                                     "genre", "total_revenue", "nbr_orders", bounded=False))
-            .unionByName(_stack_part(cities, "city_breakdown", city_order(),
-                                     "city", "total_revenue", "unique_customers", bounded=False))
-            .unionByName(_stack_part(rated, "highest_rated_books", rated_order(),
-                                     "title", "avg_rating", "total_reviews", bounded=False)))
+    first = (_stack_rows(top, "top_customers", "name", "total_spent", "num_orders", "customer_id")
+             .withColumn("position", F.row_number().over(
+                 Window.orderBy(F.col("amount").desc_nulls_last(), F.col("_key").asc()))))
+    rest = (_stack_rows(genres, "genre_popularity", "genre", "total_revenue", "nbr_orders", "genre")
+            .unionByName(_stack_rows(cities, "city_breakdown", "city", "total_revenue",
+                                     "unique_customers", "city"))
+            .unionByName(_stack_rows(rated, "highest_rated_books", "title", "avg_rating",
+                                     "total_reviews", "book_id")))
+    numbered = with_group_position(rest, ["report"], [F.col("amount").desc_nulls_last(),
+                                                      F.col("_key").asc_nulls_first()])
+    return (first.unionByName(numbered)
+            .select("report", F.col("position").cast("int").alias("position"),
+                    "label", "amount", "n"))
 
 
 STACKED_REPORTS_SQL = BASE_CTES + """,

@@ -13,6 +13,9 @@ CASES = {
     "email_validity_audit": (quality.run_email_validity_audit, quality.EMAIL_VALIDITY_AUDIT_SQL),
     "city_normalization": (quality.run_city_normalization, quality.CITY_NORMALIZATION_SQL),
     "column_profile": (quality.run_column_profile, quality.COLUMN_PROFILE_SQL),
+    "genre_normalization": (quality.run_genre_normalization, quality.GENRE_NORMALIZATION_SQL),
+    "canonical_city_breakdown": (quality.run_canonical_city_breakdown,
+                                 quality.CANONICAL_CITY_BREAKDOWN_SQL),
 }
 
 
