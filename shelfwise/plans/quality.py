@@ -265,7 +265,7 @@ def run_genre_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
 GENRE_NORMALIZATION_SQL = f"""
 WITH raw AS (SELECT {p('genre')} AS raw_genre, COUNT(*) AS rows FROM books
              WHERE {p('genre')} IS NOT NULL GROUP BY 1),
-keyed AS (SELECT *, regexp_replace(lower(trim(raw_genre)), '[^\p{L}\p{N}]', '', 'g') AS genre_key
+keyed AS (SELECT *, regexp_replace(lower(trim(raw_genre)), '[^\p{{L}}\p{{N}}]', '', 'g') AS genre_key
           FROM raw),
 sp AS (SELECT genre_key, trim(raw_genre) AS canonical, SUM(rows) AS n FROM keyed GROUP BY 1, 2),
 best AS (SELECT genre_key, canonical FROM (
