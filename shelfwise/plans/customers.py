@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.missing import present
 from shelfwise.functions.text import fold_key
-from shelfwise.operators.ranking import ntile_from_position, with_position
+from shelfwise.operators.ranking import ntile_from_position, with_group_position
 from shelfwise.plans.nightly import cleaned
 from shelfwise.plans.sqltext import BASE_CTES, p
 from shelfwise.sources.exports import read_exports
@@ -137,8 +137,9 @@ def customer_rfm(enriched: DataFrame, quantiles: int = 5) -> DataFrame:
     """Recency, frequency and spend on delivered lines, each scored 1..``quantiles``.
 
     Scores cut the customers into equal groups (sizes differ by at most one, larger
-    groups first) along a total order; positions come from ``with_position`` so no
-    single task sees every customer.
+    groups first) along each measure's order, ties by customer_id. The three orders are
+    stacked as (measure, sort value) rows and numbered in one distributed pass
+    (``with_group_position``), so no single task sees every customer.
     """
     lines = _dated(enriched).where(F.col("status") == DELIVERED)
     ref = lines.agg(F.max("order_date").alias("_ref"))
@@ -151,19 +152,20 @@ def customer_rfm(enriched: DataFrame, quantiles: int = 5) -> DataFrame:
                     F.datediff("_ref", "_last").alias("recency_days"),
                     "frequency", "_money")).checkpoint(eager=True)
     total = base.agg(F.count(F.lit(1)).alias("_total"))
-
-    def score(df: DataFrame, order, name: str) -> DataFrame:
-        placed = with_position(df.select("customer_id", *[c for c in df.columns
-                                                          if c != "customer_id"]),
-                               order + [F.col("customer_id").asc()], "_p")
-        return (placed.crossJoin(F.broadcast(total))
-                .withColumn(name, ntile_from_position(F.col("_p"), F.col("_total"), quantiles))
-                .select("customer_id", name))
-
-    r = score(base.select("customer_id", "recency_days"), [F.col("recency_days").desc()], "r_score")
-    f = score(base.select("customer_id", "frequency"), [F.col("frequency").asc()], "f_score")
-    m = score(base.select("customer_id", "_money"), [F.col("_money").asc()], "m_score")
-    return (base.join(r, "customer_id").join(f, "customer_id").join(m, "customer_id")
+    # Most recent is best, so recency is ranked by descending days (ascending -days).
+    stacked = base.select("customer_id", F.explode(F.array(
+        F.struct(F.lit("r").alias("m"), (-F.col("recency_days")).cast("decimal(38,2)").alias("v")),
+        F.struct(F.lit("f").alias("m"), F.col("frequency").cast("decimal(38,2)").alias("v")),
+        F.struct(F.lit("m").alias("m"), F.col("_money").cast("decimal(38,2)").alias("v")),
+    )).alias("_s")).select("customer_id", F.col("_s.m").alias("measure"), F.col("_s.v").alias("v"))
+    placed = with_group_position(stacked, ["measure"], [F.col("v").asc(), F.col("customer_id").asc()],
+                                 "_p")
+    scores = (placed.crossJoin(F.broadcast(total))  # one-row table
+              .withColumn("_score", ntile_from_position(F.col("_p"), F.col("_total"), quantiles))
+              .groupBy("customer_id")
+              .agg(*[F.max(F.when(F.col("measure") == m, F.col("_score"))).alias(f"{m}_score")
+                     for m in ("r", "f", "m")]))
+    return (base.join(scores, "customer_id")
             .select("customer_id", "recency_days", "frequency",
                     F.col("_money").cast("double").alias("monetary"),
                     "r_score", "f_score", "m_score"))

@@ -262,7 +262,7 @@ def run_genre_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
     return genre_normalization(read_exports(spark, source_dir).books)
 
 
-GENRE_NORMALIZATION_SQL = f"""
+GENRE_NORMALIZATION_SQL = rf"""
 WITH raw AS (SELECT {p('genre')} AS raw_genre, COUNT(*) AS rows FROM books
              WHERE {p('genre')} IS NOT NULL GROUP BY 1),
 keyed AS (SELECT *, regexp_replace(lower(trim(raw_genre)), '[^\p{{L}}\p{{N}}]', '', 'g') AS genre_key
