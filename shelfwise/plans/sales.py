@@ -313,3 +313,50 @@ c AS (SELECT CAST(floor(price / 5) * 5 AS INTEGER) AS band_low, SUM(quantity) AS
 SELECT b.band_low, b.books, CAST(COALESCE(c.copies, 0) AS BIGINT) AS copies
 FROM b LEFT JOIN c ON c.band_low = b.band_low
 """
+
+
+# ---------------------------------------------------------------- anomalies
+
+def daily_order_anomalies(enriched: DataFrame, history_days: int = 28,
+                          threshold: float = 3.0) -> DataFrame:
+    """Days whose line count is more than ``threshold`` population standard deviations
+    from the mean of the ``history_days`` days before it (quiet days count as 0).
+
+    Lines are first reduced to one count per day; the trailing window then runs over
+    the calendar of order days, whose length is bounded by the span of days, not by the
+    number of lines.
+    """
+    daily = (enriched.where(F.col("order_date").isNotNull())
+             .groupBy(F.col("order_date").alias("_d")).agg(F.count(F.lit(1)).alias("_lines")))
+    span = daily.agg(F.min("_d").alias("_a"), F.max("_d").alias("_b"))
+    calendar = span.select(F.explode(F.sequence("_a", "_b")).alias("day"))
+    full = (calendar.join(daily, calendar["day"] == daily["_d"], "left")
+            .select("day", F.coalesce("_lines", F.lit(0)).alias("lines")))
+    w = Window.orderBy("day").rowsBetween(-history_days, -1)
+    scored = full.select("day", "lines",
+                         F.avg("lines").over(w).alias("mean_28d"),
+                         F.stddev_pop("lines").over(w).alias("std_28d"),
+                         F.count(F.lit(1)).over(w).alias("_n"))
+    z = F.when(F.col("std_28d") != 0, (F.col("lines") - F.col("mean_28d")) / F.col("std_28d"))
+    return (scored.where(F.col("_n") == history_days).withColumn("z", z)
+            .where(F.abs("z") > threshold)
+            .select("day", "lines", "mean_28d", "std_28d", "z"))
+
+
+def run_daily_order_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return daily_order_anomalies(cleaned(spark, source_dir)[1].orders)
+
+
+DAILY_ORDER_ANOMALIES_SQL = BASE_CTES + """,
+d AS (SELECT order_date AS day, COUNT(*) AS lines FROM enriched
+      WHERE order_date IS NOT NULL GROUP BY 1),
+span AS (SELECT MIN(day) AS a, MAX(day) AS b FROM d),
+cal AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+filled AS (SELECT c.day, COALESCE(d.lines, 0) AS lines FROM cal c LEFT JOIN d ON d.day = c.day),
+w AS (SELECT day, lines, AVG(lines) OVER w28 AS mean_28d, STDDEV_POP(lines) OVER w28 AS std_28d,
+             COUNT(*) OVER w28 AS n
+      FROM filled WINDOW w28 AS (ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)),
+z AS (SELECT *, CASE WHEN std_28d <> 0 THEN (lines - mean_28d) / std_28d END AS z FROM w
+      WHERE n = 28)
+SELECT day, lines, mean_28d, std_28d, z FROM z WHERE abs(z) > 3
+"""
