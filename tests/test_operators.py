@@ -115,3 +115,26 @@ def test_day_loads_replace_only_their_day(spark, scratch):
     got = sorted((r[0], r[1]) for r in nightly.stored_day_totals(spark, table).collect())
     want = sorted((r[0], r[1]) for r in orders.groupBy("order_date").count().collect())
     assert got == want
+
+
+def test_book_similarity_candidates_match_self_join(spark, sf_mid):
+    from shelfwise.plans import catalogue
+    from shelfwise.plans.nightly import cleaned
+    from tests.support import assert_same, duck
+    sql = catalogue.BOOK_SIMILARITY_SQL.replace("WHERE p.dot / (na.norm * nb.norm) >= 0.5", "")
+    got = catalogue.book_similarity(cleaned(spark, sf_mid)[1].reviews, min_cosine=0.0)
+    assert_same(got, duck(sf_mid, sql))
+
+
+def test_book_similarity_finds_planted_pairs(spark):
+    from shelfwise.plans import catalogue
+    # Made-up ratings: B1 and B2 are rated alike by the same five readers; B3 is rated
+    # by three of them in the opposite way and by many others.
+    rows = []
+    for i, r in enumerate([5, 4, 5, 3, 4]):
+        rows += [(f"C{i}", "B1", float(r)), (f"C{i}", "B2", float(r))]
+    rows += [(f"C{i}", "B3", 6.0 - r) for i, r in enumerate([5, 4, 5])]
+    rows += [(f"X{i}", "B3", 5.0) for i in range(30)]
+    df = spark.createDataFrame(rows, "customer_id string, book_id string, rating double")
+    got = [tuple(r) for r in catalogue.book_similarity(df).collect()]
+    assert len(got) == 1 and got[0][:3] == ("B1", "B2", 5) and abs(got[0][3] - 1.0) < 1e-12
