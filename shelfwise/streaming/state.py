@@ -30,13 +30,13 @@ def genre_totals(enriched: DataFrame) -> DataFrame:
             .select("genre", "nbr_orders", F.col("_rev").cast("double").alias("total_revenue")))
 
 
-def genre_revenue_stream(spark: SparkSession, source_dir: str, reference_dir: str,
+def genre_revenue_stream(spark: SparkSession, source_dir: str, lookup_dir: str,
                          out_dir: str, files_per_batch: int | None = None) -> None:
     """Keep the per-genre totals table current: after each micro-batch the complete,
     updated result is written as the next version of the table."""
     lines = stream_export(spark, source_dir, "orders", files_per_batch)
-    enriched = enrich_orders(lines, read_export(spark, reference_dir, "customers"),
-                             read_export(spark, reference_dir, "books"))
+    enriched = enrich_orders(lines, read_export(spark, lookup_dir, "customers"),
+                             read_export(spark, lookup_dir, "books"))
 
     def on_batch(result: DataFrame, batch_id: int) -> None:
         warehouse.write_version(result, f"{out_dir}/genre_revenue", batch_id)
@@ -128,7 +128,7 @@ def run_daily_status_counts_stream(spark: SparkSession, source_dir: str) -> Data
 
 # ---------------------------------------------------------------- customer upserts
 
-def customer_upsert_stream(spark: SparkSession, source_dir: str, reference_dir: str,
+def customer_upsert_stream(spark: SparkSession, source_dir: str, lookup_dir: str,
                            table: str, files_per_batch: int | None = None) -> None:
     """Merge each micro-batch of customer changes into the stored customer table.
 
@@ -136,7 +136,7 @@ def customer_upsert_stream(spark: SparkSession, source_dir: str, reference_dir:
     version N + 1, so a replayed batch rewrites the same version.
     """
     if warehouse.latest_version(spark, table) is None:
-        warehouse.write_version(changes.base_state(read_export(spark, reference_dir, "customers")),
+        warehouse.write_version(changes.base_state(read_export(spark, lookup_dir, "customers")),
                                 table, 0)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

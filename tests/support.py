@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: DuckDB reference runs and row comparison."""
+"""Helpers shared by the tests: DuckDB runs and row comparison."""
 
 from __future__ import annotations
 
@@ -56,7 +56,7 @@ def same_rows(got, expected, ordered: bool = False) -> tuple[bool, str]:
         return True, ""
     gs, es = set(g), set(e)
     return False, (f"{len(g)} vs {len(e)} rows; only ours: {list(gs - es)[:3]}; "
-                   f"only reference: {list(es - gs)[:3]}")
+                   f"only DuckDB: {list(es - gs)[:3]}")
 
 
 def assert_same(df, expected, ordered: bool = False):

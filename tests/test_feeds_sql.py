@@ -1,4 +1,4 @@
-"""Feed-based jobs give the same rows as their reference SQL."""
+"""Feed-based jobs give the same rows as their DuckDB statement."""
 
 import pytest
 
@@ -28,6 +28,6 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf_mid, name):
+def test_matches_duckdb_statement(spark, sf_mid, name):
     run, sql = CASES[name]
     assert_same(run(spark, sf_mid), duck(sf_mid, sql))

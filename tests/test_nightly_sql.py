@@ -1,4 +1,4 @@
-"""Every query that has reference SQL gives the same rows as DuckDB on the test tables."""
+"""Every query that has DuckDB statement gives the same rows as DuckDB on the test tables."""
 
 import pytest
 
@@ -33,6 +33,6 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf_mid, name):
+def test_matches_duckdb_statement(spark, sf_mid, name):
     run, sql, ordered = CASES[name]
     assert_same(run(spark, sf_mid), duck(sf_mid, sql), ordered=ordered)
