@@ -1,4 +1,4 @@
-"""Small invented exports for rule tests."""
+"""Small invented exports for rule tests; every name, email and id is made up."""
 
 from __future__ import annotations
 
