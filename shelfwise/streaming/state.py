@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import canonical_status
-from shelfwise.functions.timeutil import hours_between
+from shelfwise.functions.timeutil import hours_between, utc_day
 from shelfwise.operators.enrich import enrich_orders
 from shelfwise.plans import changes, fulfilment
 from shelfwise.plans.sqltext import BASE_CTES
@@ -110,7 +110,7 @@ def daily_counts_stream(spark: SparkSession, source_dir: str, out_dir: str,
                  .agg(F.count(F.lit(1)).alias("n")))
     per_day = (per_order.groupBy(F.window(F.window_time("w"), "1 day").alias("w"), "status")
                .agg(F.sum("n").alias("events"), F.count(F.lit(1)).alias("orders"))
-               .select(F.to_date(F.col("w.start")).alias("day"), "status", "events", "orders"))
+               .select(utc_day(F.col("w.start")).alias("day"), "status", "events", "orders"))
     drain(per_day, f"{out_dir}/_checkpoint", sink_path=f"{out_dir}/closed_days")
 
 
