@@ -23,7 +23,7 @@ RATING_MIN = 1.0
 RATING_MAX = 5.0
 
 
-def _present_all(df: DataFrame, cols) -> list[Column]:
+def _present_all(cols) -> list[Column]:
     return [present(c).alias(c) for c in cols]
 
 
@@ -32,7 +32,7 @@ def _present_all(df: DataFrame, cols) -> list[Column]:
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Every customer row, missing tokens as NULL, signup_date parsed (junk raises)."""
     return raw.select(
-        *_present_all(raw, ("customer_id", "name", "email", "city")),
+        *_present_all(("customer_id", "name", "email", "city")),
         strict_date("signup_date", "customers.signup_date").alias("signup_date"),
     )
 
@@ -53,7 +53,7 @@ def _typed_price(c: str = "price") -> Column:
 def typed_books(raw: DataFrame) -> DataFrame:
     """Every catalogue row typed: price decimal(12,2), pages bigint, text unchanged."""
     return raw.select(
-        *_present_all(raw, ("book_id", "title", "author", "genre")),
+        *_present_all(("book_id", "title", "author", "genre")),
         _typed_price().alias("price"),
         strict_long("pages", "books.pages").alias("pages"),
     )
@@ -99,7 +99,7 @@ def valid_reviews(raw: DataFrame) -> DataFrame:
     ok = _rating_ok(F.col("_rating"))
     return (rated.where(ok)
             .select(
-                *_present_all(rated, ("review_id", "customer_id", "book_id")),
+                *_present_all(("review_id", "customer_id", "book_id")),
                 F.col("_rating").alias("rating"),
                 # Guarded by the rating rule, so a pushed-down filter never parses
                 # a date of a rejected row.

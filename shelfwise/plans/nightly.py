@@ -19,7 +19,7 @@ from shelfwise.functions.missing import present
 from shelfwise.operators import cleaning as rules
 from shelfwise.operators.enrich import ENRICHED_COLUMNS, enrich_orders, order_preview
 from shelfwise.plans import reports
-from shelfwise.plans.sqltext import BASE_CTES, TOKENS_SQL, date_of, p
+from shelfwise.plans.sqltext import BASE_CTES, date_of, p
 from shelfwise.sources import warehouse
 from shelfwise.sources.exports import RAW_COLUMNS, Exports, export_row_counts, read_exports
 from shelfwise.sources.workspace import new_run_dir

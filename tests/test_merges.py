@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from shelfwise.plans import changes, fulfilment
 from shelfwise.sources import warehouse
