@@ -21,8 +21,13 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 def approx_distinct_buyers_by_city(enriched: DataFrame, customers: DataFrame,
                                    rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying customers per city (HyperLogLog++, ``rsd`` std error)."""
-    buyers = enriched.select("customer_id")
+    """Estimated distinct buying customers per city (HyperLogLog++, ``rsd`` std error).
+
+    Lines are first reduced to their buyers (combined map-side, so the shuffle carries
+    at most one row per buyer and task), then matched to the customers' cities; the
+    per-city sketches are merged from partial sketches.
+    """
+    buyers = enriched.select("customer_id").distinct()
     return (customers.select("customer_id", "city").join(buyers, "customer_id")
             .groupBy("city")
             .agg(F.approx_count_distinct("customer_id", rsd).alias("buyers_est")))
