@@ -2,13 +2,17 @@
 
 Adaptive execution re-plans joins and partition counts from runtime sizes (a small
 dimension becomes a broadcast, skewed join partitions are split). The shared
-checkpoint folder is where jobs keep stored tables and stream progress.
+checkpoint folder is where jobs keep stored tables and stream progress. Task threads
+get a larger stack because FP-Growth serialises its prefix trees recursively, one level
+per item of the longest basket.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+THREAD_STACK = "-Xss64m"
+
 
 def build_session(master: str = "local[*]", app_name: str = "shelfwise",
                   shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
@@ -20,7 +24,9 @@ def build_session(master: str = "local[*]", app_name: str = "shelfwise",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.driver.extraJavaOptions", THREAD_STACK)
+               .config("spark.executor.extraJavaOptions", THREAD_STACK))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for k, v in (extra or {}).items():
