@@ -19,6 +19,7 @@ from shelfwise.sources.exports import read_export, read_feed
 from shelfwise.sources.workspace import new_run_dir
 
 CUSTOMER_COLUMNS = ("customer_id", "name", "email", "city", "signup_date", "updated_at")
+UPDATE_COLUMNS = ("update_id", "customer_id", "name", "email", "city", "op", "updated_at")
 _FIELDS = ("op", "name", "email", "city", "updated_at", "update_id")
 
 
@@ -150,13 +151,50 @@ def shopper_history(raw_customers: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("valid_to").isNull().alias("is_current"))
 
 
+def merge_history(spark: SparkSession, table: str, raw_customers: DataFrame,
+                  updates: DataFrame) -> int:
+    """Merge a batch of changes into the stored history at ``table``.
+
+    Next to the versions the table keeps the log of distinct changes (a late change
+    can depend on earlier ones that ended no version, such as a second delete). A merge
+    adds the batch to the log and recomputes the versions of the customers the batch
+    touches; every other customer's versions are carried over unchanged. Returns the
+    version written.
+    """
+    log_table, hist_table = f"{table}/log", f"{table}/versions"
+    current = warehouse.latest_version(spark, hist_table)
+    batch = updates.select(*UPDATE_COLUMNS)
+    if current is None:
+        log = batch.dropDuplicates(["update_id"])
+        history = shopper_history(raw_customers, log)
+        version = 1
+    else:
+        old_log = warehouse.read_version(spark, log_table, current)
+        log = old_log.unionByName(batch).dropDuplicates(["update_id"])
+        touched = batch.select("customer_id").distinct()
+        base = raw_customers.join(touched, present(raw_customers["customer_id"])
+                                  == touched["customer_id"], "left_semi")
+        redone = shopper_history(base, log.join(touched, "customer_id", "left_semi"))
+        kept = warehouse.read_version(spark, hist_table, current).join(touched, "customer_id",
+                                                                       "left_anti")
+        history = kept.unionByName(redone)
+        version = current + 1
+    warehouse.write_version(log, log_table, version)
+    warehouse.write_version(history, hist_table, version)
+    return version
+
+
+def stored_history(spark: SparkSession, table: str) -> DataFrame:
+    hist_table = f"{table}/versions"
+    return warehouse.read_version(spark, hist_table, warehouse.latest_version(spark, hist_table))
+
+
 def run_shopper_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the history and store it as a table; return the stored rows."""
-    history = shopper_history(read_export(spark, source_dir, "customers"),
-                              read_feed(spark, source_dir, "shopper_updates"))
-    dest = new_run_dir(spark, "customer-history")
-    warehouse.store_tables({"history": history}, dest, [source_dir])
-    return warehouse.read_table(spark, dest, "history")
+    """Merge the change feed into a stored history table and return the stored rows."""
+    table = new_run_dir(spark, "customer-history")
+    merge_history(spark, table, read_export(spark, source_dir, "customers"),
+                  read_feed(spark, source_dir, "shopper_updates"))
+    return stored_history(spark, table)
 
 
 SHOPPER_HISTORY_SQL = f"""

@@ -73,6 +73,22 @@ def test_history_versions_do_not_overlap(spark):
         assert sum(r["is_current"] for r in versions) <= 1
 
 
+def test_history_merged_in_batches_equals_one_run(spark, scratch):
+    base = builders.frames(spark)["customers"]
+    whole = sorted(tuple(r) for r in changes.shopper_history(
+        base, spark.createDataFrame(UPDATES, UPDATE_SCHEMA)).collect())
+    for split in ([0, 2], [3, 5, 6], [1, 4, 7]):
+        table = os.path.join(scratch, f"h{len(os.listdir(scratch))}")
+        first = spark.createDataFrame([r for i, r in enumerate(UPDATES) if i in split], UPDATE_SCHEMA)
+        rest = spark.createDataFrame([r for i, r in enumerate(UPDATES) if i not in split],
+                                     UPDATE_SCHEMA)
+        changes.merge_history(spark, table, base, first)
+        changes.merge_history(spark, table, base, rest)
+        changes.merge_history(spark, table, base, first)  # a batch applied twice
+        got = sorted(tuple(r) for r in changes.stored_history(spark, table).collect())
+        assert got == whole
+
+
 # Made-up fulfilment messages.
 EVENTS = [
     (1, "O1", "Placed", ts(1), ts(1, 1)),
