@@ -68,26 +68,32 @@ def shopper_upsert(raw_customers: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def upsert_customers(spark: SparkSession, updates: DataFrame, table: str,
-                     raw_customers: DataFrame | None = None) -> int:
-    """Merge a batch of changes into the stored customer table at ``table``; the first
-    merge starts from ``raw_customers``. Returns the version written."""
-    current = warehouse.latest_version(spark, table)
-    if current is None:
-        if raw_customers is None:
-            raise ValueError("the first merge needs the customer export as its base")
-        state = base_state(raw_customers)
-    else:
-        state = warehouse.read_version(spark, table, current)
-    version = 1 if current is None else current + 1
-    warehouse.write_version(merge_customers(state, change_state(updates)), table, version)
-    return version
+                     raw_customers: DataFrame | None = None) -> None:
+    """Merge a batch of changes into the stored customer table at ``table``.
+
+    The first merge starts from ``raw_customers``. Only the hash buckets of the
+    customers in the batch are rewritten; the merge keeps the newest change per
+    customer, so replaying or reordering batches gives the same table.
+    """
+    def merge(existing, batch):
+        state = base_state(raw_customers) if existing is None else existing
+        return merge_customers(state, change_state(batch))
+
+    fs_exists = warehouse.table_exists(spark, table)
+    if not fs_exists and raw_customers is None:
+        raise ValueError("the first merge needs the customer export as its base")
+    warehouse.merge_into_buckets(spark, table, updates, "customer_id", merge)
+
+
+def stored_customers(spark: SparkSession, table: str) -> DataFrame:
+    return customers_view(warehouse.read_buckets(spark, table))
 
 
 def run_shopper_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     table = new_run_dir(spark, "customers")
-    version = upsert_customers(spark, read_feed(spark, source_dir, "shopper_updates"), table,
-                               read_export(spark, source_dir, "customers"))
-    return customers_view(warehouse.read_version(spark, table, version))
+    upsert_customers(spark, read_feed(spark, source_dir, "shopper_updates"), table,
+                     read_export(spark, source_dir, "customers"))
+    return stored_customers(spark, table)
 
 
 _TOKENS = "('', 'N/A', 'NA', 'null', 'NULL', 'n/a', 'NaN', 'None')"

@@ -71,23 +71,23 @@ def status_table_view(state: DataFrame) -> DataFrame:
                         F.size("event_ids").cast("bigint").alias("events"))
 
 
-def upsert_order_status(spark: SparkSession, events: DataFrame, table: str) -> int:
-    """Merge a batch of feed messages into the stored status table at ``table``.
+def upsert_order_status(spark: SparkSession, events: DataFrame, table: str) -> None:
+    """Merge a batch of feed messages into the stored status table at ``table``,
+    rewriting only the hash buckets of the orders in the batch."""
+    def merge(existing, batch):
+        return merge_order_status(existing, order_status_batch(status_changes(batch)))
 
-    Returns the version written.
-    """
-    current = warehouse.latest_version(spark, table)
-    state = None if current is None else warehouse.read_version(spark, table, current)
-    merged = merge_order_status(state, order_status_batch(status_changes(events)))
-    version = 1 if current is None else current + 1
-    warehouse.write_version(merged, table, version)
-    return version
+    warehouse.merge_into_buckets(spark, table, events, "order_id", merge)
+
+
+def stored_order_status(spark: SparkSession, table: str) -> DataFrame:
+    return status_table_view(warehouse.read_buckets(spark, table))
 
 
 def run_order_status_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     table = new_run_dir(spark, "order-status")
-    version = upsert_order_status(spark, read_feed(spark, source_dir, "order_events"), table)
-    return status_table_view(warehouse.read_version(spark, table, version))
+    upsert_order_status(spark, read_feed(spark, source_dir, "order_events"), table)
+    return stored_order_status(spark, table)
 
 
 ORDER_STATUS_UPSERT_SQL = CLEAN_EVENTS_CTE + """

@@ -116,6 +116,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, root = _fs(spark, path)
+    return bool(fs.exists(root))
+
+
 def version_path(table: str, version: int) -> str:
     return f"{table.rstrip('/')}/v{version:08d}"
 
@@ -150,3 +155,43 @@ def latest_version(spark: SparkSession, table: str) -> int | None:
 
 def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
     return spark.read.parquet(version_path(table, version))
+
+
+# ---------------------------------------------------------------- bucketed merge tables
+
+BUCKET_COLUMN = "_bucket"
+
+
+def bucket_of(key: str, buckets: int):
+    from pyspark.sql import functions as F
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def merge_into_buckets(spark: SparkSession, table: str, batch: DataFrame, key: str,
+                       merge, buckets: int = 64) -> None:
+    """Merge ``batch`` into the table at ``table``, rewriting only the buckets it touches.
+
+    The table is partitioned by a hash bucket of ``key``. ``merge(existing, batch)``
+    combines the touched buckets' rows with the batch (``existing`` is None on the first
+    write); it must be idempotent and independent of order, so a replayed batch leaves
+    the table unchanged. The merged rows are checkpointed before the bucket overwrite,
+    so the write never reads the folders it replaces.
+    """
+    from pyspark.sql import functions as F
+    keyed = batch.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        merged = merge(None, keyed.drop(BUCKET_COLUMN))
+    else:
+        touched = [r[0] for r in keyed.select(BUCKET_COLUMN).distinct().collect()]  # <= buckets
+        existing = (spark.read.parquet(table).where(F.col(BUCKET_COLUMN).isin(touched))
+                    .drop(BUCKET_COLUMN))
+        merged = merge(existing, keyed.drop(BUCKET_COLUMN))
+    out = merged.withColumn(BUCKET_COLUMN, bucket_of(key, buckets)).checkpoint(eager=True)
+    (out.repartition(BUCKET_COLUMN).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET_COLUMN).parquet(table))
+
+
+def read_buckets(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).drop(BUCKET_COLUMN)

@@ -132,18 +132,17 @@ def customer_upsert_stream(spark: SparkSession, source_dir: str, lookup_dir: str
                            table: str, files_per_batch: int | None = None) -> None:
     """Merge each micro-batch of customer changes into the stored customer table.
 
-    Version 0 is the customer export; batch N merges into version N and writes
-    version N + 1, so a replayed batch rewrites the same version.
+    The first batch starts from the customer export. Each batch rewrites only the hash
+    buckets of the customers it names; the merge keeps the newest change per customer,
+    so a batch replayed after a restart leaves the table as it was.
     """
-    if warehouse.latest_version(spark, table) is None:
-        warehouse.write_version(changes.base_state(read_export(spark, lookup_dir, "customers")),
-                                table, 0)
+    base = read_export(spark, lookup_dir, "customers")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state = warehouse.read_version(spark, table, batch_id)
-        merged = changes.merge_customers(state, changes.change_state(batch))
-        warehouse.write_version(merged, table, batch_id + 1)
+        changes.upsert_customers(spark, batch, table, base)
 
+    if not warehouse.table_exists(spark, table):
+        changes.upsert_customers(spark, spark.createDataFrame([], UPDATE_SCHEMA), table, base)
     updates = stream_files(spark, source_dir, "shopper_updates", UPDATE_SCHEMA, files_per_batch)
     drain(updates, f"{table}_checkpoint", on_batch)
 
@@ -152,5 +151,4 @@ def run_streaming_shopper_upsert(spark: SparkSession, source_dir: str) -> DataFr
     table = new_run_dir(spark, "customer-stream")
     customer_upsert_stream(spark, source_dir, source_dir, table)
     customer_upsert_stream(spark, source_dir, source_dir, table)
-    latest = warehouse.latest_version(spark, table)
-    return changes.customers_view(warehouse.read_version(spark, table, latest))
+    return changes.stored_customers(spark, table)

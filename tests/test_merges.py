@@ -5,7 +5,6 @@ import os
 
 
 from shelfwise.plans import changes, fulfilment
-from shelfwise.sources import warehouse
 from tests import builders
 
 UTC = dt.timezone.utc
@@ -51,8 +50,7 @@ def test_customer_merge_is_order_independent(spark, scratch):
             table = os.path.join(scratch, f"t{len(os.listdir(scratch))}")
             for i, b in enumerate(batches):
                 changes.upsert_customers(spark, b, table, base if i == 0 else None)
-            latest = warehouse.latest_version(spark, table)
-            got = _table(spark, changes.customers_view(warehouse.read_version(spark, table, latest)))
+            got = _table(spark, changes.stored_customers(spark, table))
             assert got == at_once
 
 

@@ -61,10 +61,7 @@ def test_shopper_upsert_stream_any_order(spark, sf_small, scratch):
     _land_in_parts(sf_small, "shopper_updates", landing, parts=3, reverse=True)
     table = os.path.join(scratch, "customers")
     state.customer_upsert_stream(spark, landing, sf_small, table, files_per_batch=1)
-    from shelfwise.sources import warehouse
-    latest = warehouse.latest_version(spark, table)
-    view = changes.customers_view(warehouse.read_version(spark, table, latest))
-    assert_same(view, duck(sf_small, changes.SHOPPER_UPSERT_SQL))
+    assert_same(changes.stored_customers(spark, table), duck(sf_small, changes.SHOPPER_UPSERT_SQL))
 
 
 def test_event_dedupe_across_batches(spark, sf_small, scratch):
