@@ -29,9 +29,16 @@ ENRICHED_COLUMNS: tuple[str, ...] = (
 
 def enrich_orders(raw_orders: DataFrame, raw_customers: DataFrame,
                   raw_books: DataFrame) -> DataFrame:
+    """The enriched order lines from the raw exports (see ``enrich_with``)."""
+    return enrich_with(raw_orders, customer_keys(raw_customers), priced_books(raw_books))
+
+
+def enrich_with(raw_orders: DataFrame, keys: DataFrame, priced: DataFrame) -> DataFrame:
     """The enriched order lines (12 columns, see ``ENRICHED_COLUMNS``).
 
-    order_date is parsed here without raising: the optimizer may evaluate a filter on
+    ``keys`` holds the distinct known customer ids (column ``customer_key``) and
+    ``priced`` the typed priced catalogue rows, so callers can materialise them once
+    and reuse them (streams do, per run). order_date is parsed here without raising: the optimizer may evaluate a filter on
     it below the customer join, i.e. on lines the customer rule rejects, whose dates
     are allowed to be bad. Jobs that must fail on a bad date of a kept line run
     ``validate_dates`` (one pass over the date columns) before they write or return.
@@ -45,8 +52,7 @@ def enrich_orders(raw_orders: DataFrame, raw_customers: DataFrame,
         F.col("order_date").alias("_order_date"),
         present("status").alias("status"),
     )
-    books = priced_books(raw_books).withColumnRenamed("book_id", "_book_id")
-    keys = customer_keys(raw_customers)
+    books = priced.withColumnRenamed("book_id", "_book_id")
 
     with_books = orders.join(books, orders["book_id"] == books["_book_id"], "inner")
     kept = with_books.join(keys, with_books["customer_id"] == keys["customer_key"], "inner")

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import canonical_status
 from shelfwise.functions.timeutil import hours_between, utc_day
-from shelfwise.operators.enrich import enrich_orders
+from shelfwise.operators.enrich import enrich_with
 from shelfwise.plans import changes, fulfilment
 from shelfwise.plans.sqltext import BASE_CTES
 from shelfwise.sources import warehouse
 from shelfwise.sources.exports import read_export, read_feed
 from shelfwise.sources.workspace import new_run_dir
+from shelfwise.streaming.ingest import lookups
 from shelfwise.streaming.common import (
     EVENT_SCHEMA, UPDATE_SCHEMA, drain, stream_export, stream_files,
 )
@@ -35,8 +36,9 @@ def genre_revenue_stream(spark: SparkSession, source_dir: str, lookup_dir: str,
     """Keep the per-genre totals table current: after each micro-batch the complete,
     updated result is written as the next version of the table."""
     lines = stream_export(spark, source_dir, "orders", files_per_batch)
-    enriched = enrich_orders(lines, read_export(spark, lookup_dir, "customers"),
-                             read_export(spark, lookup_dir, "books"))
+    keys, priced = lookups(read_export(spark, lookup_dir, "customers"),
+                           read_export(spark, lookup_dir, "books"))
+    enriched = enrich_with(lines, keys, priced)
 
     def on_batch(result: DataFrame, batch_id: int) -> None:
         warehouse.write_version(result, f"{out_dir}/genre_revenue", batch_id)
