@@ -81,6 +81,8 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float | Mapping[str
                       seed: int) -> DataFrame:
     """Keep each row independently with its stratum's probability (one Bernoulli draw
     per row from a seeded generator), so every stratum is sampled at its own fraction.
+    The generator follows each partition's row order, so ``df`` should come straight
+    from a scan (not from a shuffle) for the sample to repeat.
 
     ``fraction`` is one probability for every stratum or a mapping from stratum value to
     probability (strata not named get 0). The same seed and input layout give the same
@@ -96,5 +98,5 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float | Mapping[str
 
 def run_stratified_order_sample(spark: SparkSession, source_dir: str,
                                 fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    orders = read_export(spark, source_dir, "orders")
+    orders = read_export(spark, source_dir, "orders", spread_facts=False)
     return stratified_sample(orders, "status", fraction, seed).select(*RAW_COLUMNS["orders"])

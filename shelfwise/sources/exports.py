@@ -36,9 +36,31 @@ def export_path(location: str, export_name: str, fmt: str = "parquet",
     return f"{location.rstrip('/')}/" + template.format(name=export_name, fmt=fmt)
 
 
+# Fact tables (large, one row per event) and the id column they are spread on.
+FACT_KEYS: dict[str, str] = {"orders": "order_id", "reviews": "review_id",
+                             "order_events": "event_id", "shopper_updates": "update_id"}
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a fact table on ``key`` when its scan yields fewer partitions than
+    the cluster has cores (an unsplittable file such as a gzipped CSV, or a file with a
+    single row group), so the work after the scan is not confined to a few tasks.
+    Inputs that already split into enough partitions are left as they are.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key)
+    return df
+
+
 def read_export(spark: SparkSession, location: str, table: str, fmt: str = "parquet",
-                template: str | None = None) -> DataFrame:
-    """Read one export as text columns bound by name. A missing export raises."""
+                template: str | None = None, spread_facts: bool = True) -> DataFrame:
+    """Read one export as text columns bound by name. A missing export raises.
+
+    Fact exports (order lines, reviews) are spread over the cluster's cores when the
+    files do not split (see ``spread``); ``spread_facts=False`` keeps the scan's own
+    row order, which row-position-seeded operations such as sampling rely on.
+    """
     path = export_path(location, EXPORT_FILES[table], fmt, template)
     if fmt == "parquet":
         df = spark.read.parquet(path)
@@ -47,7 +69,8 @@ def read_export(spark: SparkSession, location: str, table: str, fmt: str = "parq
         df = read_csv_text(spark, path)
     else:
         raise ValueError(f"unsupported export format: {fmt}")
-    return df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[table]])
+    df = df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[table]])
+    return spread(df, FACT_KEYS[table]) if spread_facts and table in FACT_KEYS else df
 
 
 @dataclass(frozen=True)
@@ -73,8 +96,10 @@ def read_exports(spark: SparkSession, location: str, fmt: str = "parquet",
 
 
 def read_feed(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read a change feed (``order_events`` or ``shopper_updates``) as stored."""
-    return spark.read.parquet(export_path(location, name))
+    """Read a change feed (``order_events`` or ``shopper_updates``) as stored, spread
+    over the cluster's cores when the files do not split."""
+    df = spark.read.parquet(export_path(location, name))
+    return spread(df, FACT_KEYS[name]) if name in FACT_KEYS else df
 
 
 def export_row_counts(exports: Exports) -> DataFrame:
