@@ -47,10 +47,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     single row group), so the work after the scan is not confined to a few tasks.
     Inputs that already split into enough partitions are left as they are.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, key)
-    return df
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(parallelism, key) if partitions < parallelism else df
 
 
 def read_export(spark: SparkSession, location: str, table: str, fmt: str = "parquet",
