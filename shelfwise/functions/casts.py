@@ -37,3 +37,26 @@ def strict_long(c: str | Column, what: str) -> Column:
 
 def strict_double(c: str | Column, what: str) -> Column:
     return strict_cast(c, DoubleType(), what)
+
+
+def cents(price: str | Column) -> Column:
+    """A decimal(12,2) amount as exact whole cents (bigint).
+
+    The product with a decimal(3,0) hundred stays within 18 digits, so Spark keeps it
+    in a long instead of a BigDecimal.
+    """
+    col = F.col(price) if isinstance(price, str) else price
+    return (col * F.lit(100).cast(DecimalType(3, 0))).cast(LongType())
+
+
+def line_cents(quantity: str | Column, price: str | Column) -> Column:
+    """quantity x price in whole cents; null when either is null."""
+    q = F.col(quantity) if isinstance(quantity, str) else quantity
+    return q * cents(price)
+
+
+def cents_to_double(total: str | Column) -> Column:
+    """A sum of cents as a currency amount. Integer cents divide exactly into the
+    nearest double, the same value an exact decimal sum converts to."""
+    col = F.col(total) if isinstance(total, str) else total
+    return col / F.lit(100.0)

@@ -3,7 +3,8 @@
 Every report aggregates before it joins: the per-customer, per-book or per-genre
 partial aggregates are small, so the follow-up join against a dimension moves little
 data, and the top-k report is cut to k rows before it meets the customer table.
-Money is summed as exact decimals and turned into double only in the output.
+Money is summed exactly as whole cents in 64-bit integers (no per-row BigDecimal) and
+turned into double only in the output, giving the same value as an exact decimal sum.
 
 All ordering ties are broken on the group key, so results are repeatable.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.casts import cents_to_double, line_cents
 from shelfwise.operators.ranking import with_group_position
 from shelfwise.plans.sqltext import BASE_CTES
 
@@ -31,7 +33,7 @@ def top_customers_keyed(enriched: DataFrame, customers: DataFrame,
     lines (status compared exactly). A customer listed twice yields two rows."""
     spend = (enriched.where(F.col("status") == status)
              .groupBy("customer_id")
-             .agg(F.sum("revenue").alias("total_spent"),
+             .agg(F.sum(line_cents("quantity", "price")).alias("total_spent"),
                   F.count("order_id").alias("num_orders")))
     # Every spender is a known customer, so each spend row yields at least one joined
     # row: the top k joined rows come from the top k spend rows. Cutting first keeps
@@ -41,7 +43,7 @@ def top_customers_keyed(enriched: DataFrame, customers: DataFrame,
               .join(F.broadcast(top), "customer_id"))
     return (joined.orderBy(*top_customers_order()).limit(k)
             .select("customer_id", "name",
-                    F.col("total_spent").cast("double").alias("total_spent"),
+                    cents_to_double("total_spent").alias("total_spent"),
                     "num_orders"))
 
 
@@ -84,9 +86,9 @@ def genre_popularity(enriched: DataFrame, priced_books: DataFrame) -> DataFrame:
     return (per_book.join(books, "book_id")
             .groupBy("genre")
             .agg(F.sum("_orders").alias("nbr_orders"),
-                 F.sum(F.col("price") * F.col("_copies")).alias("total_revenue"))
+                 F.sum(line_cents("_copies", "price")).alias("total_revenue"))
             .select("genre", F.col("nbr_orders").cast("bigint").alias("nbr_orders"),
-                    F.col("total_revenue").cast("double").alias("total_revenue"))
+                    cents_to_double("total_revenue").alias("total_revenue"))
             .orderBy(*genre_order()))
 
 
@@ -108,14 +110,15 @@ def city_order() -> list[Column]:
 def city_breakdown(enriched: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct buyers and revenue per city, all statuses; a customer listed twice
     counts its revenue twice. Revenue is summed per customer before the join."""
-    per_customer = enriched.groupBy("customer_id").agg(F.sum("revenue").alias("_revenue"))
+    per_customer = (enriched.groupBy("customer_id")
+                    .agg(F.sum(line_cents("quantity", "price")).alias("_revenue")))
     return (customers.select("customer_id", "city")
             .join(per_customer, "customer_id")
             .groupBy("city")
             .agg(F.count_distinct("customer_id").alias("unique_customers"),
                  F.sum("_revenue").alias("total_revenue"))
             .select("city", "unique_customers",
-                    F.col("total_revenue").cast("double").alias("total_revenue"))
+                    cents_to_double("total_revenue").alias("total_revenue"))
             .orderBy(*city_order()))
 
 
