@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.casts import cents_to_double, line_cents
 from shelfwise.functions.missing import present
 from shelfwise.functions.text import fold_key
 from shelfwise.operators.ranking import ntile_from_position, with_group_position
@@ -200,7 +201,7 @@ def customer_lifetime_value(enriched: DataFrame) -> DataFrame:
     Status is compared trimmed and ignoring case; null revenue counts as 0.
     """
     st = fold_key("status")
-    rev = F.coalesce(F.col("revenue"), F.lit(0))
+    rev = F.coalesce(line_cents("quantity", "price"), F.lit(0))
 
     def total(status: str):
         return F.coalesce(F.sum(F.when(st == status, rev)), F.lit(0))
@@ -210,10 +211,10 @@ def customer_lifetime_value(enriched: DataFrame) -> DataFrame:
                 total("delivered").alias("_d"), total("returned").alias("_r"),
                 F.count_if(st == "cancelled").alias("cancelled_lines")))
     return per.select("customer_id", "lines",
-                      F.col("_d").cast("double").alias("delivered"),
-                      F.col("_r").cast("double").alias("returned"),
+                      cents_to_double("_d").alias("delivered"),
+                      cents_to_double("_r").alias("returned"),
                       "cancelled_lines",
-                      (F.col("_d") - F.col("_r")).cast("double").alias("net"))
+                      cents_to_double(F.col("_d") - F.col("_r")).alias("net"))
 
 
 def run_customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:

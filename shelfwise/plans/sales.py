@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.casts import cents_to_double, line_cents
 from shelfwise.functions.text import fold_key
 from shelfwise.plans.nightly import cleaned
 from shelfwise.plans.sqltext import BASE_CTES
@@ -29,14 +30,15 @@ def _double(c: str):
 def daily_revenue(enriched: DataFrame, statuses: Iterable[str] | None = None) -> DataFrame:
     """Lines, copies and revenue per order day (missing date is one row)."""
     lines = enriched if statuses is None else enriched.where(F.col("status").isin(*statuses))
+    amount = line_cents("quantity", "price")
     return (lines.groupBy("order_date")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.sum("quantity").alias("copies"),
-                 F.sum("revenue").alias("_rev"),
-                 F.coalesce(F.sum(F.when(F.col("status") == DELIVERED, F.col("revenue"))),
+                 F.sum(amount).alias("_rev"),
+                 F.coalesce(F.sum(F.when(F.col("status") == DELIVERED, amount)),
                             F.lit(0)).alias("_del"))
-            .select("order_date", "lines", "copies", _double("_rev").alias("revenue"),
-                    _double("_del").alias("delivered_revenue")))
+            .select("order_date", "lines", "copies", cents_to_double("_rev").alias("revenue"),
+                    cents_to_double("_del").alias("delivered_revenue")))
 
 
 def run_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
