@@ -8,11 +8,29 @@ rounds grows with the logarithm of the largest component.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 from shelfwise.llm.tables import keep
 
 
+class Groups:
+    """Positions 0 to n - 1, merged by links; a group is named by one of its positions."""
+
+    def __init__(self, n: int):
+        self.of = np.arange(n)
+
+    def link(self, a: np.ndarray, b: np.ndarray) -> None:
+        while len(a):
+            a, b = self.of[a], self.of[b]
+            apart = a != b
+            low, high = np.minimum(a, b)[apart], np.maximum(a, b)[apart]
+            np.minimum.at(self.of, high, low)
+            while (self.of != self.of[self.of]).any():
+                self.of = self.of[self.of]
+            a, b = low, high
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Links (a, b) of one type -> (node, root): nodes share a root when links join them.
 

@@ -17,7 +17,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfwise.llm.components import connected_components
+from shelfwise.llm.components import Groups, connected_components
 from shelfwise.llm.tables import keep, parts_for, read_table
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -92,23 +92,6 @@ def search(levels: list[tuple[np.ndarray, np.ndarray]], queries: np.ndarray,
     return who, node
 
 
-class Groups:
-    """Positions 0 to n - 1, merged by links; a group is named by one of its positions."""
-
-    def __init__(self, n: int):
-        self.of = np.arange(n)
-
-    def link(self, a: np.ndarray, b: np.ndarray) -> None:
-        while len(a):
-            a, b = self.of[a], self.of[b]
-            apart = a != b
-            low, high = np.minimum(a, b)[apart], np.maximum(a, b)[apart]
-            np.minimum.at(self.of, high, low)
-            while (self.of != self.of[self.of]).any():
-                self.of = self.of[self.of]
-            a, b = low, high
-
-
 def near_links(codes: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join exactly the codes which near pairs join; at most one per code."""
     codes = codes[np.argsort(gray_rank(codes), kind="stable")]
