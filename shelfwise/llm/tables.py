@@ -21,7 +21,7 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     and a table that is used twice is computed once.
     """
     path = f"{new_run_dir(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
