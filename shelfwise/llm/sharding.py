@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from shelfwise.llm.tables import keep, parts_for, read_table
 
-#: Metadata as numbers from 0 up to 2 ** 31; values of text columns are ordered by hash.
-DIMENSIONS = {"length": F.floor(F.log2(F.col("size") + 1) * (1 << 25)),
-              "language": F.shiftrightunsigned(F.xxhash64("lang"), 33),
-              "origin": F.shiftrightunsigned(F.xxhash64("source"), 33)}
+#: Metadata as SQL for numbers from 0 up to 2 ** 31; values of text columns are ordered by hash.
+DIMENSIONS = {"length": f"floor(log2(size + 1) * {1 << 25})", "language": "shiftrightunsigned(xxhash64(lang), 33)",
+              "origin": "shiftrightunsigned(xxhash64(source), 33)"}
 BITS = 62  # of a place along a dimension: the number, then a hash that orders equal numbers
 DIGIT = 12  # bits by which a median is narrowed down at once
 #: Copies that weigh more than this share of a shard are dealt out one by one.
@@ -71,7 +70,7 @@ def shard_by_tree(docs: DataFrame, shards: int = 40) -> DataFrame:
     fine = F.shiftrightunsigned(F.xxhash64("unit"), 33)
     units = keep(rows.groupBy("unit").agg(F.sum("size").alias("weight"), F.min("size").alias("size"),
                                           F.min("lang").alias("lang"), F.min("source").alias("source"))
-                 .select("unit", "weight", *[(F.shiftleft(F.least(n, F.lit((1 << 31) - 1)), 31) + fine).alias(name)
+                 .select("unit", "weight", *[(F.shiftleft(F.least(F.expr(n), F.lit((1 << 31) - 1)), 31) + fine).alias(name)
                                              for name, n in DIMENSIONS.items()]), "shard-units")
     units = units.withColumn("node", F.lit(0))
     sizes = {0: shards} if count else {}
