@@ -36,7 +36,11 @@ def strict_long(c: str | Column, what: str) -> Column:
 
 
 def strict_double(c: str | Column, what: str) -> Column:
-    return strict_cast(c, DoubleType(), what)
+    """Spark would also read ``4d``, ``nan`` and ``inf`` as doubles; here they are junk."""
+    text = present(c)
+    number = text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return F.when(~number, F.raise_error(F.concat(F.lit(f"{what}: not a valid double: "), text))
+                  ).otherwise(strict_cast(c, DoubleType(), what))
 
 
 def cents(price: str | Column) -> Column:

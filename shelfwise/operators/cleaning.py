@@ -37,11 +37,19 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     )
 
 
-def customer_keys(raw_customers: DataFrame) -> DataFrame:
-    """The distinct present customer ids: the key set order lines are checked against."""
+def customer_ids(raw_customers: DataFrame) -> DataFrame:
+    """The present customer ids, repeats included.
+
+    Semi and anti joins don't mind repeats, and Spark splits the busiest customer's
+    partition only if both sides come straight from a shuffle, not from a ``distinct``.
+    """
     return (raw_customers.select(present("customer_id").alias("customer_key"))
-            .where(F.col("customer_key").isNotNull())
-            .distinct())
+            .where(F.col("customer_key").isNotNull()))
+
+
+def customer_keys(raw_customers: DataFrame) -> DataFrame:
+    """The distinct present customer ids, for joins in which a repeat would double lines."""
+    return customer_ids(raw_customers).distinct()
 
 
 # ---------------------------------------------------------------- books
@@ -123,7 +131,7 @@ def missing_rating_reviews(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- orders
 
 def _key_join(raw_orders: DataFrame, raw_customers: DataFrame, how: str) -> DataFrame:
-    keys = customer_keys(raw_customers)
+    keys = customer_ids(raw_customers)
     cond = present(raw_orders["customer_id"]) == keys["customer_key"]
     return raw_orders.join(keys, cond, how)
 
@@ -146,6 +154,9 @@ def unpriced_book_orders(raw_orders: DataFrame, raw_customers: DataFrame,
     ``unpriced_book`` when rows exist but none has a price.
     """
     known = known_customer_orders(raw_orders, raw_customers)
+    priced = priced_books(raw_books).select(F.col("book_id").alias("priced_id"))
+    # the bestsellers' lines go here, in a join that Spark can split
+    known = known.join(priced, present(known["book_id"]) == priced["priced_id"], "left_anti")
     status = book_price_status(raw_books)
     joined = known.join(status, present(known["book_id"]) == status["book_key"], "left")
     return (joined.where(F.col("has_price").isNull() | ~F.col("has_price"))
@@ -156,6 +167,16 @@ def unpriced_book_orders(raw_orders: DataFrame, raw_customers: DataFrame,
 
 # ---------------------------------------------------------------- dates
 
+def order_date_problems(raw_customers: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """The part of ``date_problems`` that concerns order lines."""
+    keys = customer_keys(raw_customers)
+    bad = raw_orders.where(~is_valid_date_text("order_date"))
+    return (bad.join(keys, present(bad["customer_id"]) == keys["customer_key"], "left")
+            .select(F.lit("book_orders").alias("source"), F.lit("order_date").alias("column_name"),
+                    F.col("order_id").alias("row_id"), F.col("order_date").alias("value"),
+                    F.col("customer_key").isNotNull().alias("on_kept_row")))
+
+
 def date_problems(raw_customers: DataFrame, raw_orders: DataFrame,
                   raw_reviews: DataFrame) -> DataFrame:
     """Present date texts that are not real yyyy-MM-dd dates, one row per raw row.
@@ -171,13 +192,7 @@ def date_problems(raw_customers: DataFrame, raw_orders: DataFrame,
         F.col("customer_id").alias("row_id"), F.col("signup_date").alias("value"),
         F.lit(True).alias("on_kept_row"))
 
-    keys = customer_keys(raw_customers)
-    bad_orders = bad(raw_orders, "order_date")
-    orders = (bad_orders
-              .join(keys, present(bad_orders["customer_id"]) == keys["customer_key"], "left")
-              .select(F.lit("book_orders").alias("source"), F.lit("order_date").alias("column_name"),
-                      F.col("order_id").alias("row_id"), F.col("order_date").alias("value"),
-                      F.col("customer_key").isNotNull().alias("on_kept_row")))
+    orders = order_date_problems(raw_customers, raw_orders)
 
     reviews = bad(raw_reviews, "review_date").select(
         F.lit("book_reviews").alias("source"), F.lit("review_date").alias("column_name"),

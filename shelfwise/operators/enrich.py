@@ -1,14 +1,14 @@
 """Order enrichment: add book details and revenue to every valid order line.
 
-Plan shape: order lines join the priced catalogue on ``book_id`` (a dimension; Spark
-broadcasts it when its measured size is under the broadcast threshold and otherwise
-shuffles both sides, splitting the bestseller's skewed partition under adaptive
-execution), then the distinct customer keys on ``customer_id``. Aggregations that
-follow on ``customer_id`` reuse that partitioning.
+Plan shape: order lines are semi-joined with the customer ids as exported, so that
+adaptive execution can split the busiest customer's partition, then joined with the
+priced catalogue on ``book_id`` (a dimension; Spark broadcasts it when its measured size
+is under the broadcast threshold and otherwise shuffles both sides, splitting the
+bestseller's partition). Aggregations that follow on ``customer_id`` reuse the
+partitioning of the first join.
 
 Each line pairs with every priced catalogue row of its book (a book listed twice
-doubles its lines), and a line whose customer is listed twice is still kept once,
-because the customer side is reduced to distinct keys first.
+doubles its lines), and a line whose customer is listed twice is still kept once.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.casts import REVENUE, strict_long
 from shelfwise.functions.dates import lenient_date
 from shelfwise.functions.missing import present
-from shelfwise.operators.cleaning import customer_keys, priced_books
+from shelfwise.operators.cleaning import customer_ids, priced_books
 
 ENRICHED_COLUMNS: tuple[str, ...] = (
     "order_id", "customer_id", "book_id", "quantity", "order_date", "status",
@@ -30,13 +30,13 @@ ENRICHED_COLUMNS: tuple[str, ...] = (
 def enrich_orders(raw_orders: DataFrame, raw_customers: DataFrame,
                   raw_books: DataFrame) -> DataFrame:
     """The enriched order lines from the raw exports (see ``enrich_with``)."""
-    return enrich_with(raw_orders, customer_keys(raw_customers), priced_books(raw_books))
+    return enrich_with(raw_orders, customer_ids(raw_customers), priced_books(raw_books))
 
 
 def enrich_with(raw_orders: DataFrame, keys: DataFrame, priced: DataFrame) -> DataFrame:
     """The enriched order lines (12 columns, see ``ENRICHED_COLUMNS``).
 
-    ``keys`` holds the distinct known customer ids (column ``customer_key``) and
+    ``keys`` holds the known customer ids (column ``customer_key``, repeats allowed) and
     ``priced`` the typed priced catalogue rows, so callers can materialise them once
     and reuse them (streams do, per run). order_date is parsed here without raising: the optimizer may evaluate a filter on
     it below the customer join, i.e. on lines the customer rule rejects, whose dates
@@ -54,10 +54,10 @@ def enrich_with(raw_orders: DataFrame, keys: DataFrame, priced: DataFrame) -> Da
     )
     books = priced.withColumnRenamed("book_id", "_book_id")
 
-    with_books = orders.join(books, orders["book_id"] == books["_book_id"], "inner")
-    kept = with_books.join(keys, with_books["customer_id"] == keys["customer_key"], "inner")
+    known = orders.join(keys, orders["customer_id"] == keys["customer_key"], "left_semi")
+    kept = known.join(books, known["book_id"] == books["_book_id"], "inner")
 
-    matched = F.col("customer_key").isNotNull()
+    matched = F.col("_book_id").isNotNull()
     quantity = strict_long(F.when(matched, F.col("_quantity")), "orders.quantity")
     order_date = lenient_date(F.col("_order_date"))
     return kept.select(

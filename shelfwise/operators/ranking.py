@@ -22,8 +22,9 @@ from shelfwise.sources.workspace import workspace_root
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add ``name`` (int, 1-based) = row position in ``order``."""
+def with_position(df: DataFrame, order: list[Column], name: str = "position",
+                  kind: str = "int") -> DataFrame:
+    """Add ``name`` (1-based) = row position in ``order``; tables of billions of rows need ``bigint``."""
     workspace_root(df.sparkSession)  # the checkpoint needs the shared folder
     numbered = (df.repartitionByRange(*order)
                 .sortWithinPartitions(*order)
@@ -38,7 +39,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
                                     .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
     return (numbered.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast(kind))
             .drop("_pid", "_local", "_offset"))
 
 
@@ -53,7 +54,7 @@ def ntile_from_position(position: Column, total: Column, n: int) -> Column:
 
 
 def with_group_position(df: DataFrame, group: list[str], order: list[Column],
-                        name: str = "position") -> DataFrame:
+                        name: str = "position", kind: str = "int") -> DataFrame:
     """Add ``name`` = 1-based position of each row within its group, in ``order``.
 
     One ``with_position`` over (group, order) numbers all groups at once; each group's
@@ -61,8 +62,8 @@ def with_group_position(df: DataFrame, group: list[str], order: list[Column],
     so a large group is still spread over many tasks.
     """
     gorder = [F.col(g).asc_nulls_first() for g in group]
-    placed = with_position(df, gorder + order, "_pos")
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    placed = with_position(df, gorder + order, "_pos", "bigint")
+    sizes = placed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
                           F.coalesce(F.sum("_n").over(
                               Window.orderBy(*[F.col(g).asc_nulls_first() for g in group])
@@ -73,7 +74,7 @@ def with_group_position(df: DataFrame, group: list[str], order: list[Column],
         c = placed[g].eqNullSafe(starts[f"_g{i}"])
         cond = c if cond is None else cond & c
     return (placed.join(F.broadcast(starts), cond)
-            .withColumn(name, (F.col("_pos") - F.col("_start")).cast("int"))
+            .withColumn(name, (F.col("_pos") - F.col("_start")).cast(kind))
             .drop("_pos", "_start", *[f"_g{i}" for i in range(len(group))]))
 
 
@@ -87,8 +88,8 @@ def grouped_median(df: DataFrame, group: list[str], value: str,
     Null values are ignored; groups with no values are absent.
     """
     vals = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    placed = with_group_position(vals, group, [F.col("_v").asc()], "_rank")
-    sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    placed = with_group_position(vals, group, [F.col("_v").asc()], "_rank", "bigint")
+    sizes = placed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     joined = placed.join(F.broadcast(sizes.select(*[F.col(g).alias(f"_s{i}") for i, g in enumerate(group)], "_n")),
                          [placed[g].eqNullSafe(F.col(f"_s{i}")) for i, g in enumerate(group)])
     lo = F.floor((F.col("_n") + 1) / 2)

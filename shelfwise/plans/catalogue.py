@@ -117,7 +117,7 @@ FROM (SELECT DISTINCT * FROM priced_books) GROUP BY genre
 def books_never_ordered(priced_books: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Priced books that no order line names (any customer, status or date)."""
     ordered = raw_orders.select(present("book_id").alias("book_id")) \
-        .where(F.col("book_id").isNotNull())
+        .where(F.col("book_id").isNotNull()).distinct()
     return (priced_books.select("book_id", "title", "genre", "price").distinct()
             .join(ordered, "book_id", "left_anti"))
 

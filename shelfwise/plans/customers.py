@@ -337,7 +337,7 @@ WHERE date_diff('day', last_order, (SELECT MAX(order_date) FROM enriched)) > 90
 def customers_without_orders(raw_customers: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Registered customers no order line names (any status, book or date)."""
     buyers = raw_orders.select(present("customer_id").alias("customer_id")) \
-        .where(F.col("customer_id").isNotNull())
+        .where(F.col("customer_id").isNotNull()).distinct()
     customers = raw_customers.select(
         *[present(c).alias(c) for c in ("customer_id", "name", "email", "city")]).distinct()
     return customers.join(buyers, "customer_id", "left_anti")

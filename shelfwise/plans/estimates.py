@@ -79,21 +79,23 @@ def run_approx_top_books(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stratified_sample(df: DataFrame, stratum: str, fraction: float | Mapping[str, float],
                       seed: int) -> DataFrame:
-    """Keep each row independently with its stratum's probability (one Bernoulli draw
-    per row from a seeded generator), so every stratum is sampled at its own fraction.
-    The generator follows each partition's row order, so ``df`` should come straight
-    from a scan (not from a shuffle) for the sample to repeat.
+    """Keep each row independently with its stratum's probability.
+
+    A row's draw is a hash of the seed, its content and, for repeated rows, the number of
+    the copy, so the same seed and rows give the same sample however they are stored.
 
     ``fraction`` is one probability for every stratum or a mapping from stratum value to
-    probability (strata not named get 0). The same seed and input layout give the same
-    rows.
+    probability (strata not named get 0).
     """
     if isinstance(fraction, Mapping):
         lookup = F.create_map(*[x for k, v in fraction.items() for x in (F.lit(k), F.lit(float(v)))])
         p = F.coalesce(F.element_at(lookup, F.col(stratum)), F.lit(0.0))
     else:
         p = F.lit(float(fraction))
-    return df.where(F.rand(seed) < p)
+    copies = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_copy", *df.columns), 11) / float(1 << 53)
+    return copies.where(draw < p).select(*df.columns)
 
 
 def run_stratified_order_sample(spark: SparkSession, source_dir: str,

@@ -62,7 +62,9 @@ def validate_dates(exports: Exports) -> None:
 
 
 def cleaned(spark: SparkSession, source_dir: str) -> tuple[Exports, CleanTables]:
+    """The exports and their clean tables; a bad date on a kept order line stops here."""
     exports = read_exports(spark, source_dir)
+    rules.assert_dates_loadable(rules.order_date_problems(exports.customers, exports.orders))
     return exports, clean_exports(exports)
 
 
@@ -78,9 +80,8 @@ SUMMARY_METRICS: tuple[str, ...] = (
 def cleaning_summary(exports: Exports) -> DataFrame:
     """Rows read, kept and rejected per table, one (metric, row_count) row each.
 
-    Each export is scanned once. Order lines are matched against the distinct customer
-    keys and the number of priced catalogue rows per book in one pass, which gives both
-    the count after the customer rule and the number of enriched rows it produces.
+    Known customers' order lines are counted per book before they meet the number of
+    priced catalogue rows per book, so a bestseller is one row in that join.
     """
     cust = exports.customers.agg(F.count(F.lit(1)).alias("customers_read")) \
         .withColumn("customers_stored", F.col("customers_read"))
@@ -89,17 +90,14 @@ def cleaning_summary(exports: Exports) -> DataFrame:
     books = exports.books.agg(F.count(F.lit(1)).alias("books_read"),
                               F.count(price).alias("books_stored"))
 
-    keys = rules.customer_keys(exports.customers)
     mult = (rules.priced_books(exports.books).groupBy("book_id")
             .agg(F.count(F.lit(1)).alias("_copies")))
-    o = exports.orders
-    matched = (o.join(keys, present(o["customer_id"]) == keys["customer_key"], "left")
-               .join(mult, present(o["book_id"]) == mult["book_id"], "left"))
-    known = F.col("customer_key").isNotNull()
-    orders = matched.agg(
-        F.count(F.lit(1)).alias("orders_read"),
-        F.count_if(known).alias("orders_valid_customer"),
-        F.coalesce(F.sum(F.when(known, F.col("_copies"))), F.lit(0)).alias("orders_loaded"))
+    lines = (rules.known_customer_orders(exports.orders, exports.customers)
+             .groupBy(present("book_id").alias("_book")).agg(F.count(F.lit(1)).alias("_lines")))
+    loaded = lines.join(mult, lines["_book"] == mult["book_id"], "left").agg(
+        F.coalesce(F.sum("_lines"), F.lit(0)).alias("orders_valid_customer"),
+        F.coalesce(F.sum(F.col("_lines") * F.col("_copies")), F.lit(0)).alias("orders_loaded"))
+    orders = exports.orders.agg(F.count(F.lit(1)).alias("orders_read")).crossJoin(loaded)  # one row each
 
     rating = strict_double("rating", "reviews.rating")
     reviews = exports.reviews.agg(

@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", app_name: str = "shelfwise",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.extraJavaOptions", THREAD_STACK)
                .config("spark.executor.extraJavaOptions", THREAD_STACK))

@@ -7,6 +7,8 @@ Readers refuse a folder without Spark's ``_SUCCESS`` marker, i.e. a half-written
 
 from __future__ import annotations
 
+import os
+import posixpath
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +17,12 @@ CLEAN_TABLES: tuple[str, ...] = ("customers", "books", "orders", "reviews")
 
 
 def _norm(path: str) -> str:
-    p = path.strip()
-    for scheme in ("file://", "file:"):
-        if p.startswith(scheme):
-            p = p[len(scheme):]
-            break
-    while "//" in p:
-        p = p.replace("//", "/")
-    return p.rstrip("/") or "/"
+    """The location as one absolute spelling: local and relative paths from the root, no ``..``."""
+    scheme, _, rest = path.strip().rpartition("://")
+    if scheme not in ("", "file"):
+        host, _, inside = rest.partition("/")
+        return f"{scheme}://{host}{posixpath.normpath('/' + inside)}".rstrip("/")
+    return os.path.abspath("/" + rest.lstrip("/") if scheme else rest.removeprefix("file:")).replace("//", "/")
 
 
 def overlaps(a: str, b: str) -> bool:

@@ -165,3 +165,46 @@ def test_cleaning_summary_law(spark):
     # O7 (unpriced) and O8 (unknown book) drop at the catalogue join; O2 doubles
     assert s["orders_valid_customer"] == 9 and s["orders_loaded"] == 8
     assert s["customers_read"] == s["customers_stored"] == 6
+
+
+def test_bad_date_on_a_kept_line_stops_dated_reports(spark, scratch):
+    from shelfwise.plans import customers, sales
+    line = lambda customer: ("O90", customer, "B1", "1", "2024-13-01", "Delivered")
+    good = builders.write_exports(spark, scratch + "/good", orders=builders.ORDERS + [line("C9")])
+    assert sales.run_daily_revenue(spark, good).count() > 0
+    bad = builders.write_exports(spark, scratch + "/bad", orders=builders.ORDERS + [line("C1")])
+    for run in (sales.run_daily_revenue, sales.run_monthly_genre_revenue, customers.run_customer_first_order):
+        with pytest.raises(rules.UnloadableDates):
+            run(spark, bad)
+
+
+def test_junk_quantity_matters_only_on_known_customers_lines(spark):
+    def total(customer):
+        orders = builders.ORDERS + [("O91", customer, "B1", "two", "2024-01-01", "Delivered")]
+        t = nightly.clean_exports(builders.exports(spark, orders=orders))
+        return t.orders.agg(F.sum("revenue")).first()[0]
+    assert total("C9") > 0
+    with pytest.raises(Exception, match="not a valid bigint"):
+        total("C1")
+
+
+@pytest.mark.parametrize("text", ["4d", "nan", "inf", "four"])
+def test_ratings_must_look_like_numbers(spark, text):
+    reviews = builders.REVIEWS + [("R90", "C1", "B1", text, "2024-02-01")]
+    with pytest.raises(Exception, match="not a valid double"):
+        rules.valid_reviews(builders.frames(spark, reviews=reviews)["reviews"]).collect()
+
+
+def test_overlap_sees_through_relative_spellings():
+    here = os.getcwd()
+    assert warehouse.overlaps("/data/x/../in", "/data/in")
+    assert warehouse.overlaps("in", f"file://{here}/in/day") and warehouse.overlaps("hdfs://a/x/../in", "hdfs://a/in")
+    assert not warehouse.overlaps("/data/in", "/data/input") and not warehouse.overlaps("hdfs://a/in", "hdfs://b/in")
+
+
+def test_samples_do_not_depend_on_the_storage_layout(spark):
+    from shelfwise.plans.estimates import stratified_sample
+    rows_ = [(str(i % 300), "a" if i % 2 else None) for i in range(3000)]
+    df = spark.createDataFrame(rows_, "id string, kind string")
+    samples = [sorted(map(tuple, stratified_sample(df.repartition(n), "kind", 0.3, 5).collect()), key=repr) for n in (1, 7)]
+    assert samples[0] == samples[1] and 700 < len(samples[0]) < 1100
