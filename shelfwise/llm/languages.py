@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,8 @@ class LanguageModel(dict):
         super().__init__()
         self.languages = languages
         self.words, table = self.log_frequencies(words)
-        self.grams, self.gram_scores = self.log_frequencies(grams)
+        self.grams, table_of_grams = self.log_frequencies(grams)
+        self.gram_scores = np.vstack([table_of_grams, np.zeros(len(languages))])  # the last row is for unknown letters
         self.known, self.scores, self.room = len(table), table, table
         self.update(self.words)
 
@@ -35,15 +37,20 @@ class LanguageModel(dict):
         table[counts["item"].map(items), counts["lang"].map(self.languages.index)] += counts["n"]
         return items, np.log(table / table.sum(axis=0)) if items else table
 
-    def back_off(self, word: str) -> np.ndarray:
-        """The mean over the word's longest letter groups that are known at all."""
-        marked = f"<{word}>"
+    def back_off(self, words: list[str]) -> np.ndarray:
+        """For each word the mean over its longest letter groups that are known at all."""
+        groups = [self.known_groups(f"<{word}>") for word in words]
+        sizes = np.fromiter(map(len, groups), np.int64, len(groups))
+        rows = self.gram_scores[np.fromiter(chain.from_iterable(groups), np.int64, sizes.sum())]
+        return np.add.reduceat(rows, np.cumsum(sizes) - sizes) / sizes[:, None]
+
+    def known_groups(self, marked: str) -> list[int]:
         for length in range(LONGEST, 0, -1):
             found = [i for at in range(len(marked) - length + 1)
                      if (i := self.grams.get(marked[at:at + length])) is not None]
             if found:
-                return self.gram_scores[found].mean(axis=0)
-        return np.zeros(len(self.languages))
+                return found
+        return [-1]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
@@ -58,7 +65,8 @@ class LanguageModel(dict):
             with_letters = [w for w in fresh if any(map(str.isalpha, w))]
             self.update(dict.fromkeys(fresh, -1))
             self.update({w: rows + i for i, w in enumerate(with_letters)})
-            self.extend([self.back_off(w) for w in with_letters])
+            if with_letters:
+                self.extend(self.back_off(with_letters))
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         at = at[at >= 0]
         if not len(at) or not self.languages:
@@ -67,14 +75,13 @@ class LanguageModel(dict):
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
-    def extend(self, rows: list[np.ndarray]) -> None:
+    def extend(self, rows: np.ndarray) -> None:
         """Add rows to ``scores``; its memory doubles when it is full, so most calls copy nothing."""
         used = len(self.scores)
         if used + len(rows) > len(self.room):
             self.room = np.zeros((2 * (used + len(rows)), len(self.languages)))
             self.room[:used] = self.scores
-        if rows:
-            self.room[used:used + len(rows)] = rows
+        self.room[used:used + len(rows)] = rows
         self.scores = self.room[:used + len(rows)]
 
 
