@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.missing import present
 from shelfwise.operators import cleaning as rules
-from shelfwise.operators.baskets import fit_frequent_sets
+from shelfwise.operators.baskets import book_pairs
 from shelfwise.operators.ranking import grouped_median
 from shelfwise.plans.nightly import cleaned
 from shelfwise.plans.sqltext import BASE_CTES, p
@@ -234,31 +234,19 @@ def book_similarity(valid_reviews: DataFrame, min_common: int = 3,
                     min_cosine: float = 0.5) -> DataFrame:
     """Pairs of books rated alike by the same readers (cosine over reader vectors).
 
-    Each book is a vector of its readers' mean ratings. Pairs with at least
-    ``min_common`` shared readers are the frequent 2-sets of the readers' book sets,
-    found with FP-Growth, which never lists every pair of books a reader rated. Only
-    those pairs are joined back to the rating vectors (first book, then the reader's
-    rating of the second) to sum the products; norms use each book's full vector.
+    Each book is a vector of its readers' mean ratings. Books with at least
+    ``min_common`` shared readers are paired, and their products summed in the same
+    pass; norms use each book's full vector.
     """
     vec = (valid_reviews.where(F.col("customer_id").isNotNull() & F.col("book_id").isNotNull())
            .groupBy("customer_id", "book_id").agg(F.avg("rating").alias("r"))).checkpoint(eager=True)
-    shelves = vec.groupBy("customer_id").agg(F.collect_set("book_id").alias("items"))
-    readers = shelves.count()
-    model = fit_frequent_sets(shelves, min_common, readers)
-    pairs = (model.freqItemsets.where(F.size("items") == 2)
-             .select(F.array_min("items").alias("book_a"), F.array_max("items").alias("book_b"),
-                     F.col("freq").alias("common")))
-    a = vec.select(F.col("book_id").alias("book_a"), "customer_id", F.col("r").alias("ra"))
-    b = vec.select(F.col("book_id").alias("book_b"), "customer_id", F.col("r").alias("rb"))
-    dots = (pairs.join(a, "book_a").join(b, ["book_b", "customer_id"])
-            .groupBy("book_a", "book_b")
-            .agg(F.first("common").alias("common"), F.sum(F.col("ra") * F.col("rb")).alias("dot")))
+    dots = book_pairs(vec.withColumnRenamed("r", "weight"), ["customer_id"], min_common)
     norms = vec.groupBy("book_id").agg(F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("norm"))
     na = norms.select(F.col("book_id").alias("book_a"), F.col("norm").alias("na"))
     nb = norms.select(F.col("book_id").alias("book_b"), F.col("norm").alias("nb"))
     return (dots.join(na, "book_a").join(nb, "book_b")
             .select("book_a", "book_b", "common",
-                    (F.col("dot") / (F.col("na") * F.col("nb"))).alias("cosine"))
+                    (F.col("product") / (F.col("na") * F.col("nb"))).alias("cosine"))
             .where(F.col("cosine") >= min_cosine))
 
 

@@ -24,11 +24,12 @@ _FIELDS = ("op", "name", "email", "city", "updated_at", "update_id")
 
 
 def base_state(raw_customers: DataFrame) -> DataFrame:
-    """The customer export as merge state: one row per customer, no change applied."""
+    """The customer export as merge state: one row per customer, no change applied.
+
+    Name, email and city stay as exported, whatever they hold.
+    """
     rows = raw_customers.distinct().select(
-        present("customer_id").alias("customer_id"),
-        present("name").alias("name"), present("email").alias("email"),
-        present("city").alias("city"),
+        present("customer_id").alias("customer_id"), "name", "email", "city",
         strict_date("signup_date", "customers.signup_date").alias("signup_date"))
     return (rows.groupBy("customer_id")
             .agg(F.max(F.struct(F.lit(None).cast("timestamp").alias("updated_at"),
@@ -79,8 +80,7 @@ def upsert_customers(spark: SparkSession, updates: DataFrame, table: str,
         state = base_state(raw_customers) if existing is None else existing
         return merge_customers(state, change_state(batch))
 
-    fs_exists = warehouse.table_exists(spark, table)
-    if not fs_exists and raw_customers is None:
+    if raw_customers is None and not warehouse.table_exists(spark, table):
         raise ValueError("the first merge needs the customer export as its base")
     warehouse.merge_into_buckets(spark, table, updates, "customer_id", merge)
 
@@ -104,8 +104,7 @@ def _p(c: str) -> str:
 
 
 _BASE_SQL = f"""base AS (
-  SELECT DISTINCT {_p('customer_id')} AS customer_id, {_p('name')} AS name,
-         {_p('email')} AS email, {_p('city')} AS city,
+  SELECT DISTINCT {_p('customer_id')} AS customer_id, name, email, city,
          CAST(TRY_STRPTIME({_p('signup_date')}, '%Y-%m-%d') AS DATE) AS signup_date
   FROM shoppers),
 upd AS (SELECT DISTINCT * FROM shopper_updates),
@@ -135,9 +134,7 @@ def shopper_history(raw_customers: DataFrame, updates: DataFrame) -> DataFrame:
     """
     base = (raw_customers.distinct()
             .select(present("customer_id").alias("customer_id"),
-                    F.lit("U").alias("op"),
-                    present("name").alias("name"), present("email").alias("email"),
-                    present("city").alias("city"),
+                    F.lit("U").alias("op"), "name", "email", "city",
                     F.lit(None).cast("timestamp").alias("updated_at"),
                     F.lit(None).cast("bigint").alias("update_id"),
                     F.lit(0).alias("_is_base")))
@@ -205,8 +202,7 @@ def run_shopper_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 SHOPPER_HISTORY_SQL = f"""
 WITH steps AS (
-  SELECT DISTINCT {_p('customer_id')} AS customer_id, 'U' AS op, {_p('name')} AS name,
-         {_p('email')} AS email, {_p('city')} AS city,
+  SELECT DISTINCT {_p('customer_id')} AS customer_id, 'U' AS op, name, email, city,
          CAST(NULL AS TIMESTAMPTZ) AS updated_at, CAST(NULL AS BIGINT) AS update_id, 0 AS is_base
   FROM shoppers
   UNION ALL

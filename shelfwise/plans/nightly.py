@@ -9,7 +9,9 @@ under the session's shared checkpoint location (see ``shelfwise.sources.workspac
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -442,14 +444,15 @@ def run_stored_table_sql(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental load
 
-def load_order_days(orders: DataFrame, table: str) -> None:
+def load_order_days(orders: DataFrame, table: str, days: Iterable[date] = ()) -> None:
     """Load enriched lines into the day-partitioned orders table at ``table``.
 
     Every order_date present in ``orders`` is one load: its partition is replaced,
     other days are untouched, so reloading a day never duplicates it. Lines with a
-    missing date form their own partition.
+    missing date form their own partition. Of the ``days`` that the load is for, those
+    without lines become empty.
     """
-    warehouse.replace_partitions(orders, table, "order_date", ["order_id"])
+    warehouse.replace_partitions(orders, table, "order_date", ["order_id"], days)
 
 
 def stored_day_totals(spark: SparkSession, table: str) -> DataFrame:

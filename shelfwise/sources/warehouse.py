@@ -94,9 +94,12 @@ def stored_sql(spark: SparkSession, warehouse: str, query: str,
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str,
-                       order_cols: Iterable[str] = ()) -> None:
+                       order_cols: Iterable[str] = (), loaded: Iterable[object] = ()) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
 
+    ``loaded`` names values of the partition column that this load covers as a whole;
+    those without rows in ``df`` become empty partitions.
+
     Rows are range-partitioned on the partition column (then ``order_cols``) so each
     task writes a contiguous run of partition folders and a large partition is split
     across tasks instead of landing in one.
@@ -106,6 +109,12 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .parquet(path))
+    loaded = set(loaded)
+    if loaded:
+        column = df[partition_col]
+        filled = {r[0] for r in df.where(column.isin(list(loaded))).select(column).distinct().collect()}
+        for value in loaded - filled:
+            df.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
 
 
 # ---------------------------------------------------------------- versioned tables
@@ -117,8 +126,9 @@ def _fs(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, root = _fs(spark, path)
-    return bool(fs.exists(root))
+    """Whether a table was written there to the end; a stopped first write doesn't count."""
+    fs, marker = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(marker))
 
 
 def version_path(table: str, version: int) -> str:
@@ -175,12 +185,13 @@ def merge_into_buckets(spark: SparkSession, table: str, batch: DataFrame, key: s
     combines the touched buckets' rows with the batch (``existing`` is None on the first
     write); it must be idempotent and independent of order, so a replayed batch leaves
     the table unchanged. The merged rows are checkpointed before the bucket overwrite,
-    so the write never reads the folders it replaces.
+    so the write never reads the folders it replaces. A first write that was stopped is
+    done again from the start. Large buckets are written by several tasks.
     """
     from pyspark.sql import functions as F
     keyed = batch.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
-    fs, root = _fs(spark, table)
-    if not fs.exists(root):
+    first = not table_exists(spark, table)
+    if first:
         merged = merge(None, keyed.drop(BUCKET_COLUMN))
     else:
         touched = [r[0] for r in keyed.select(BUCKET_COLUMN).distinct().collect()]  # <= buckets
@@ -188,8 +199,8 @@ def merge_into_buckets(spark: SparkSession, table: str, batch: DataFrame, key: s
                     .drop(BUCKET_COLUMN))
         merged = merge(existing, keyed.drop(BUCKET_COLUMN))
     out = merged.withColumn(BUCKET_COLUMN, bucket_of(key, buckets)).checkpoint(eager=True)
-    (out.repartition(BUCKET_COLUMN).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+    (out.repartitionByRange(BUCKET_COLUMN, key).write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if first else "dynamic")
         .partitionBy(BUCKET_COLUMN).parquet(table))
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 
 from shelfwise.plans import changes, fulfilment
 from tests import builders
@@ -54,6 +55,18 @@ def test_customer_merge_is_order_independent(spark, scratch):
             assert got == at_once
 
 
+def test_first_merge_that_was_stopped_is_done_again(spark, scratch):
+    base = builders.frames(spark)["customers"]
+    updates = spark.createDataFrame(UPDATES, UPDATE_SCHEMA)
+    table = os.path.join(scratch, "stopped")
+    # a stopped write leaves some buckets and no marker
+    some = changes.base_state(base).limit(1).withColumn("_bucket", F.lit(3))
+    (some.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .partitionBy("_bucket").parquet(table))
+    changes.upsert_customers(spark, updates, table, base)
+    assert _table(spark, changes.stored_customers(spark, table)) == _table(spark, changes.shopper_upsert(base, updates))
+
+
 def test_history_versions_do_not_overlap(spark):
     base = builders.frames(spark)["customers"]
     updates = spark.createDataFrame(UPDATES, UPDATE_SCHEMA)

@@ -115,6 +115,17 @@ def test_day_loads_replace_only_their_day(spark, scratch):
     got = sorted((r[0], r[1]) for r in nightly.stored_day_totals(spark, table).collect())
     want = sorted((r[0], r[1]) for r in orders.groupBy("order_date").count().collect())
     assert got == want
+    nightly.load_order_days(orders.where("false"), table, [days[0]])  # the day has no lines any more
+    got = sorted((r[0], r[1]) for r in nightly.stored_day_totals(spark, table).collect())
+    assert got == [w for w in want if w[0] != days[0]]
+
+
+def test_book_pairs_count_groups_in_common(spark):
+    from shelfwise.operators.baskets import book_pairs
+    # Made-up shelves: A and B meet twice, the others once.
+    rows = [(1, "B", 2), (1, "A", 3), (2, "A", 5), (2, "B", 7), (2, "C", 1), (3, "C", 1)]
+    shelves = spark.createDataFrame(rows, "shelf long, book_id string, weight long")
+    assert [tuple(r) for r in book_pairs(shelves, ["shelf"], 2).collect()] == [("A", "B", 2, 41)]
 
 
 def test_book_similarity_candidates_match_self_join(spark, sf_mid):

@@ -3,8 +3,10 @@
 import contextlib
 import io
 import re
+from dataclasses import replace
 
 from shelfwise.plans import fulfilment, nightly, quality, sales
+from shelfwise.sources.exports import read_exports
 
 
 def plan(df) -> str:
@@ -31,8 +33,27 @@ def test_reports_read_only_the_columns_they_need(spark, sf_small):
 def test_conflicting_ids_shuffle_once(spark, sf_small):
     text = plan(quality.run_conflicting_order_ids(spark, sf_small))
     exchanges = [line for line in text.splitlines() if re.match(r"\(\d+\) Exchange", line.strip())]
-    # the spread of the scan (when the file does not split) plus one shuffle on order_id
-    assert len(exchanges) <= 2
+    assert len(exchanges) == 1
+
+
+def test_busiest_customer_is_split_in_the_customer_join(spark, sf_small):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "0.1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        exports = read_exports(spark, sf_small)
+        # a partition is split between the tasks that wrote it, so there have to be several
+        df = nightly.clean_exports(replace(exports, orders=exports.orders.repartition(8))).orders
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_top_k_per_group_limits_before_the_shuffle(spark, sf_small):
