@@ -18,6 +18,8 @@ from shelfwise.functions.missing import present
 from shelfwise.functions.text import canonical_status
 from shelfwise.functions.timeutil import hours_between, utc_day, utc_month
 from shelfwise.operators.ranking import grouped_median
+from shelfwise.plans.nightly import cleaned
+from shelfwise.plans.sqltext import BASE_CTES
 from shelfwise.sources import warehouse
 from shelfwise.sources.exports import read_export, read_feed
 from shelfwise.sources.workspace import new_run_dir
@@ -273,3 +275,37 @@ SELECT CAST(timezone('UTC', changed_at) AS DATE) AS day, status,
 FROM ev WHERE (epoch_us(received_at) - epoch_us(changed_at)) / 3600000000.0 <= 48
 GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- lead time
+
+def order_lead_time_by_genre(enriched: DataFrame, events: DataFrame) -> DataFrame:
+    """Days from order date to first delivery, per genre, over orders that were delivered.
+
+    An order counts once in each genre it has lines of. The median holds one counter per
+    number of days, so a genre's orders need not be sorted.
+    """
+    ordered = (enriched.where(F.col("order_date").isNotNull())
+               .groupBy("genre", "order_id").agg(F.min("order_date").alias("_ordered")))
+    delivered = (status_changes(events).where(F.col("status") == "Delivered")
+                 .groupBy("order_id").agg(F.min("changed_at").alias("_delivered"))
+                 .where(F.col("_delivered").isNotNull()))
+    return (ordered.join(delivered, "order_id")
+            .withColumn("_days", F.datediff(utc_day("_delivered"), "_ordered"))
+            .groupBy("genre").agg(F.count(F.lit(1)).alias("orders"), F.avg("_days").alias("lead_days_avg"),
+                                  F.percentile("_days", 0.5).alias("lead_days_median")))
+
+
+def run_order_lead_time_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_lead_time_by_genre(cleaned(spark, source_dir)[1].orders, read_feed(spark, source_dir, "order_events"))
+
+
+ORDER_LEAD_TIME_BY_GENRE_SQL = BASE_CTES + f""",
+delivered AS (SELECT order_id, MIN(changed_at) AS delivered_at FROM order_events
+              WHERE {_STATUS_SQL} = 'Delivered' GROUP BY order_id),
+ordered AS (SELECT genre, order_id, MIN(order_date) AS day FROM enriched WHERE order_date IS NOT NULL GROUP BY 1, 2),
+waits AS (SELECT genre, CAST(timezone('UTC', delivered_at) AS DATE) - day AS days
+         FROM ordered JOIN delivered USING (order_id) WHERE delivered_at IS NOT NULL)
+SELECT genre, COUNT(*) AS orders, AVG(days) AS lead_days_avg, MEDIAN(days) AS lead_days_median
+FROM waits GROUP BY genre
+"""

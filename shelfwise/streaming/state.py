@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.casts import REVENUE
 from shelfwise.functions.text import canonical_status
 from shelfwise.functions.timeutil import hours_between, utc_day
 from shelfwise.operators.enrich import enrich_with
 from shelfwise.plans import changes, fulfilment
-from shelfwise.plans.sqltext import BASE_CTES
 from shelfwise.sources import warehouse
 from shelfwise.sources.exports import read_export, read_feed
 from shelfwise.sources.workspace import new_run_dir
@@ -24,10 +24,15 @@ from shelfwise.streaming.common import (
 
 # ---------------------------------------------------------------- genre revenue
 
-def genre_totals(enriched: DataFrame) -> DataFrame:
-    """Running order count and revenue per genre (null genre is one group)."""
-    return (enriched.groupBy("genre")
-            .agg(F.count("order_id").alias("nbr_orders"), F.sum("revenue").alias("_rev"))
+def genre_totals(enriched: DataFrame, priced: DataFrame) -> DataFrame:
+    """Running order count and revenue per genre (null genre is one group).
+
+    As in the genre report, each enriched line meets every priced catalogue row of its book again.
+    """
+    books = priced.select("book_id", "genre", "price")
+    return (enriched.select("order_id", "book_id", "quantity").join(books, "book_id").groupBy("genre")
+            .agg(F.count("order_id").alias("nbr_orders"),
+                 F.sum((F.col("quantity") * F.col("price")).cast(REVENUE)).alias("_rev"))
             .select("genre", "nbr_orders", F.col("_rev").cast("double").alias("total_revenue")))
 
 
@@ -43,13 +48,7 @@ def genre_revenue_stream(spark: SparkSession, source_dir: str, lookup_dir: str,
     def on_batch(result: DataFrame, batch_id: int) -> None:
         warehouse.write_version(result, f"{out_dir}/genre_revenue", batch_id)
 
-    drain(genre_totals(enriched), f"{out_dir}/_checkpoint", on_batch, output_mode="complete")
-
-
-STREAMING_GENRE_REVENUE_SQL = BASE_CTES + """
-SELECT genre, COUNT(order_id) AS nbr_orders, CAST(SUM(revenue) AS DOUBLE) AS total_revenue
-FROM enriched GROUP BY genre
-"""
+    drain(genre_totals(enriched, priced), f"{out_dir}/_checkpoint", on_batch, output_mode="complete")
 
 
 def current_genre_revenue(spark: SparkSession, out_dir: str) -> DataFrame:

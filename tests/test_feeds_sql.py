@@ -21,6 +21,7 @@ CASES = {
                              fulfilment.STATUS_FEED_MISMATCH_SQL),
     "late_event_quarantine": (fulfilment.run_late_event_quarantine,
                               fulfilment.LATE_EVENT_QUARANTINE_SQL),
+    "order_lead_time_by_genre": (fulfilment.run_order_lead_time_by_genre, fulfilment.ORDER_LEAD_TIME_BY_GENRE_SQL),
     "daily_status_counts": (_daily, fulfilment.DAILY_STATUS_COUNTS_SQL),
     "shopper_upsert": (changes.run_shopper_upsert, changes.SHOPPER_UPSERT_SQL),
     "shopper_history": (changes.run_shopper_history, changes.SHOPPER_HISTORY_SQL),

@@ -6,7 +6,7 @@ import shutil
 
 import pyarrow.parquet as pq
 
-from shelfwise.plans import changes, fulfilment, nightly
+from shelfwise.plans import changes, fulfilment, nightly, reports
 from shelfwise.streaming import ingest, state
 from tests.support import assert_same, duck
 
@@ -94,4 +94,4 @@ def test_genre_revenue_stream_matches_batch(spark, sf_small, scratch):
     out = os.path.join(scratch, "out")
     state.genre_revenue_stream(spark, landing, sf_small, out, files_per_batch=1)
     assert_same(state.current_genre_revenue(spark, out),
-                duck(sf_small, state.STREAMING_GENRE_REVENUE_SQL))
+                duck(sf_small, reports.GENRE_POPULARITY_SQL))
