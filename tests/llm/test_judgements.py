@@ -71,6 +71,19 @@ def test_rule_counts_equal_brute_force(documents, odd_texts):
     assert apply_quality_rules(documents(texts).limit(0)).count() == 0
 
 
+def test_every_language_has_a_reference(documents):
+    rng = random.Random(9)
+    common = {"en": ["the", "of", "and", "to", "in", "is"], "pl": ["i", "w", "nie", "na", "się", "z"], None: ["og", "det", "er"]}
+    texts = {lang: [" ".join(rng.choice(words) if rng.random() < 0.4 else "".join(rng.choices("aeklmnorst", k=6))
+                             for _ in range(300)) for _ in range(20)] for lang, words in common.items()}
+    # made-up text without any common word
+    texts["pl"].append(" ".join("".join(rng.choices("aeklmnorst", k=6)) for _ in range(300)))
+    docs = documents(texts["en"]).unionByName(documents(texts["pl"], ids=range(100, 121), lang="pl")).unionByName(
+        documents(texts[None], ids=range(200, 220), lang=None))
+    kept = {r["row"].doc_id: r.kept for r in apply_quality_rules(docs).collect()}
+    assert len(kept) == 61 and [i for i, k in kept.items() if not k] == [120]
+
+
 def test_shards_are_equal_and_gapless(documents, odd_texts):
     rng = random.Random(8)
     texts = odd_texts[:7] + ["word " * rng.randint(1, 30) + str(i // 2) for i in range(900)] + ["copy"] * 400
