@@ -13,6 +13,10 @@ context, from the first to the last byte of the strings it stands for:
 3. the receiving task merges its runs with a loser tree that starts every comparison
    behind the prefix already known to be common, and so gets the length that neighbours
    share. With the same for the bytes before the anchor it finds each repeated string.
+
+A task gets all contexts that go on alike after the anchor. Where these are too many for
+one task, as around a passage that stands in a large part of the corpus, each string of
+the contexts is counted by hash instead.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ GRAM = 16
 PIECE = 1 << 20  # bytes whose anchors are looked for at once
 RUN = 1 << 14  # suffixes in one front-coded run
 SHARE = 1 << 15  # suffixes that one task merges
+ROWS = 1 << 16  # hashed strings handed on at once
 
 
 def find_anchors(data: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -88,13 +93,12 @@ def anchors_of(texts: DataFrame, length: int) -> DataFrame:
                 cuts = list(zip(at.tolist(), first.tolist(), last.tolist()))
                 yield pd.DataFrame({
                     "key": part["key"].to_numpy()[text], "at": at - begin, "back": at - first, "ahead": last + length - at,
-                    "head": [int.from_bytes(data[a:a + 8], "big") - (1 << 63) for a, _, _ in cuts],
                     "core": np.array([xxhash.xxh3_64_intdigest(data[a:a + core]) for a, _, _ in cuts],
                                      np.uint64).view(np.int64),
                     "context": np.array([xxhash.xxh3_64_intdigest(data[f:e + length], a - f) for a, f, e in cuts],
                                         np.uint64).view(np.int64)})
 
-    return texts.mapInPandas(find, "key binary, at long, back int, ahead int, head long, core long, context long")
+    return texts.mapInPandas(find, "key binary, at long, back int, ahead int, core long, context long")
 
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -194,20 +198,46 @@ def repeated_starts(ahead: np.ndarray, shared_ahead: np.ndarray, back: list[byte
     return ranges
 
 
+def count_strings(texts: DataFrame, length: int) -> DataFrame:
+    """Texts (body, cuts) -> (core, context, distances) as ``repeated_starts`` has them, for any number of contexts."""
+    def hash_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns, out = ["core", "context", "distance", "string"], []
+        for batch in batches:
+            for body, found in zip(batch["body"], batch["cuts"]):
+                for c in found:
+                    for distance in range(length - c["ahead"], c["back"] + 1):
+                        start = c["at"] - distance
+                        string = xxhash.xxh3_64_intdigest(body[start:start + length]) - (1 << 63)
+                        out.append((c["core"], c["context"], distance, string))
+                    if len(out) >= ROWS:
+                        yield pd.DataFrame(out, columns=columns)
+                        out = []
+        if out:
+            yield pd.DataFrame(out, columns=columns)
+
+    strings = keep(texts.mapInPandas(hash_strings, "core long, context long, distance int, string long"), "hashed-strings")
+    same = ["core", "distance", "string"]  # equal strings have their anchors at equal places
+    twice = strings.groupBy(*same).count().where("count > 1").select(*same)
+    found = strings.join(twice, same, "left_semi").groupBy("core", "context").agg(F.sort_array(F.collect_list("distance")).alias("all"))
+    edges = lambda step: F.filter("all", lambda d: ~F.array_contains("all", d + step))
+    return found.select("core", "context", F.flatten(F.zip_with(edges(-1), edges(1), lambda a, b: F.array(a, b))).alias("distances"))
+
+
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """Texts (key, body) -> (key, ranges): pairs of begin and end of the bytes to remove, unmerged."""
     anchors = keep(anchors_of(texts, length).withColumn("anchor", F.monotonically_increasing_id()), "anchors")
     same = ["core", "context"]
     contexts = keep(anchors.groupBy(*same).agg(F.count(F.lit(1)).alias("n"), F.min("anchor").alias("anchor")),
                     "contexts")
-    mixed = contexts.groupBy("core").count().where("count > 1").select("core")
-    open_contexts = keep(anchors.join(contexts.join(mixed, "core", "left_semi").select("anchor"), "anchor", "left_semi")
-                         .select("key", "at", "back", "ahead", "head", *same), "open-contexts")
-    total = open_contexts.count()
-    shares = parts_for(total, SHARE)
-    cuts = np.array(open_contexts.agg(F.percentile_approx("head", [i / shares for i in range(1, shares)], 100 * shares))
-                    .first()[0] if total and shares > 1 else [], np.int64)
-    wanted = open_contexts.groupBy("key").agg(F.collect_list(F.struct("at", "back", "ahead", "head", *same)).alias("cuts"))
+    mixed = contexts.groupBy("core").count().where("count > 1").select("core", (F.col("count") > SHARE).alias("many"))
+    open_contexts = keep(anchors.join(contexts.join(mixed, "core").select("anchor", "many"), "anchor")
+                         .select("key", "at", "back", "ahead", "many", *same), "open-contexts")
+    total, many = open_contexts.agg(F.count(F.lit(1)), F.count_if("many")).first()
+    shares = parts_for(total - many, SHARE)
+
+    def with_cuts(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.groupBy("key").agg(F.collect_list(F.struct("at", "back", "ahead", *same)).alias("cuts"))
+        return texts.join(wanted, "key").select("body", "cuts")
 
     def sort_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[tuple[int, int], tuple] = {}
@@ -228,7 +258,7 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
                 for c in found:
                     at = c["at"]
                     held[c["core"], c["context"]] = (
-                        int(np.searchsorted(cuts, c["head"], "right")), body[at:at + c["ahead"]],
+                        c["core"] % shares, body[at:at + c["ahead"]],
                         body[at - c["back"]:at], c["core"], c["context"])
                     if len(held) >= RUN:
                         yield runs()
@@ -244,11 +274,13 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
         out = pd.DataFrame({"core": core, "context": context, "distances": ranges})
         return out[out["distances"].str.len() > 0]
 
-    runs = (texts.join(wanted, "key").select("body", "cuts").mapInPandas(
+    runs = (with_cuts(open_contexts.where(~F.col("many"))).mapInPandas(
         sort_runs, "share int, shared array<int>, rest array<binary>, before array<binary>, "
                    "core array<long>, context array<long>"))
     partly = keep(runs.groupBy("share").applyInPandas(merge, "core long, context long, distances array<int>"),
                   "repeated-strings")
+    if many:
+        partly = partly.unionByName(count_strings(with_cuts(open_contexts.where("many")), length))
     wholly = contexts.where("n > 1").select(*same, F.lit(None).cast("array<int>").alias("distances"))
     repeated = wholly.unionByName(partly.join(wholly, same, "left_anti"))
     # a distance d before the anchor is a string from at - d up to at - d + length

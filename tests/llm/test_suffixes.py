@@ -1,5 +1,6 @@
 import random
 
+from shelfwise.llm import suffixes
 from shelfwise.llm.suffixes import common_prefix, cut_repeats, drop_repeats, front_code, merge_runs
 
 
@@ -40,6 +41,23 @@ def test_removal_equals_brute_force(documents, odd_texts):
     assert left == {i: t if not gone else kept.decode("utf-8", "ignore") for i, (t, (kept, gone, _)) in enumerate(zip(texts, expected))}
 
 
+def test_a_passage_in_many_surroundings_is_not_merged_in_one_task(documents, monkeypatch):
+    rng = random.Random(5)
+    noise = lambda n: "".join(rng.choices("abcde fgh", k=n))
+    passage, left, right = noise(300), noise(200), noise(200)
+    texts = [noise(300) + passage + noise(300) for _ in range(40)]
+    texts += [noise(300) + left[-n:] + passage + right[:m] + noise(300) for n, m in [(60, 90), (150, 20), (90, 40), (1, 99), (199, 199)]]
+    kept = {}
+    monkeypatch.setattr(suffixes, "SHARE", 8)
+    monkeypatch.setattr(suffixes, "keep", lambda df, purpose, keep=suffixes.keep: kept.setdefault(purpose, keep(df, purpose)))
+    found = {r.row.doc_id: r.cut for r in cut_repeats(documents(texts)).collect()}
+    expected = list(plain_cut([t.encode() for t in texts], 400))
+    assert any(gone for _, gone, _ in expected)
+    assert [(bytes(found[i].kept), found[i].n_removed, found[i].n_spans) for i in range(len(texts))] == expected
+    merged = kept["open-contexts"].where("not many").groupBy("core").count()
+    assert kept["open-contexts"].where("many").count() > 8 and merged.where("count > 8").count() == 0
+
+
 def test_repeated_ids_and_empty_table(documents):
     docs = documents(["word " * 100, "stone and river " * 2, None], ids=[1, 1, None])
     assert drop_repeats(docs).columns == docs.columns and drop_repeats(docs).count() == 3
