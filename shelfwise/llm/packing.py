@@ -16,6 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfwise.llm.bytepairs import read_ranks, tokenizer_file, vocabulary
@@ -33,17 +34,29 @@ COUNTERS = 1 << 18
 K1, B = 1.2, 0.75
 
 
+@lru_cache(2)
+def added_tokens(path: str) -> tuple[tokenizers.Tokenizer | None, dict[str, int]]:
+    """The tokenizer of a ``.json`` file, and the ids of the strings that it keeps whole."""
+    if not path.endswith(".json"):
+        return None, {}
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+    return tokenizer, {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
+
+
 @lru_cache(2)
 def encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoding of a vocabulary file, and which of its tokens start with white space."""
     ranks = read_ranks(path)
-    opens = np.zeros(max(ranks.values()) + 1, bool)
+    opens = np.zeros(max([*ranks.values(), *added_tokens(path)[1].values()]) + 1, bool)
     opens[[i for token, i in ranks.items() if token[:1].isspace()]] = True
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), opens
 
 
 def encode(text: str, path: str) -> np.ndarray:
-    """The ids of a text; strings of special tokens are ordinary text."""
+    """The ids of a text; a string that the vocabulary file adds as a token is one id."""
+    tokenizer, added = added_tokens(path)
+    if any(token in text for token in added):
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
     try:
         return encoding(path)[0].encode_to_numpy(text)
     except ValueError:  # white space too long for the encoder's regular expression

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+import tokenizers
 from pyspark.sql import functions as F
 
 from shelfwise.llm.bytepairs import decode, encode, read_ranks, tokenizer_file, vocabulary
@@ -47,3 +48,13 @@ def test_packing_holds_every_id_once(documents, odd_texts, path):
     sizes = pieces.groupby("sequence_id")["length"].sum()
     assert sizes.max() == 256 and (sizes < 256).sum() <= 1
     assert pack_documents(docs.limit(0), path).count() == 0
+
+
+def test_added_tokens_are_one_id(documents):
+    path = tokenizer_file("byte_bpe_50k.json")
+    known = tokenizers.Tokenizer.from_file(path)
+    texts = ["one<|endoftext|> two", "<|endoftext|>", "<|endoftext|><|endoftext|>\n  x", "<|endoftext", "plain text"]
+    pieces = pack_documents(documents(texts), path).toPandas().sort_values(["doc_id", "start"])
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(pieces["ids"][pieces["doc_id"] == i]), "<u4").tolist()
+        assert ids == known.encode(text, add_special_tokens=False).ids + [0]
