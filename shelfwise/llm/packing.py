@@ -29,8 +29,6 @@ SEPARATOR = 0
 SHARD = 4_000_000
 #: Rare words of a seed that look for neighbours.
 QUERY_WORDS = 16
-#: Counters of document frequencies; words that share one count as equally common.
-COUNTERS = 1 << 18
 K1, B = 1.2, 0.75
 
 
@@ -74,41 +72,61 @@ def word_hashes(ids: np.ndarray, opens: np.ndarray) -> np.ndarray:
     return np.add.reduceat(mixed, starts) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def counter(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
+def unpack(packed: bytes, opens: np.ndarray) -> np.ndarray:
+    return np.frombuffer(packed, np.uint16 if len(opens) <= 1 << 16 else np.uint32)
+
+
+def count_shared_words(tokens: DataFrame, path: str) -> DataFrame:
+    """Documents (shard, ids) -> (shard, word, n): in how many documents of the table a word is.
+
+    A shard has a row for each word that several of its documents share.
+    """
+    def count(shard: pd.DataFrame) -> pd.DataFrame:
+        opens = encoding(path)[1]
+        words, n = np.unique(np.concatenate([np.unique(word_hashes(unpack(p, opens), opens)) for p in shard["ids"]]),
+                             return_counts=True)
+        return pd.DataFrame({"shard": shard["shard"].iloc[0], "word": words.view(np.int64), "here": n})
+
+    counted = keep(tokens.select("shard", "ids").groupBy("shard").applyInPandas(count, "shard long, word long, here long"),
+                   "shard-words")
+    return (counted.where("here > 1").select("shard", "word")
+            .join(counted.groupBy("word").agg(F.sum("here").alias("n")), "word").select("shard", "word", "n"))
 
 
 class Index:
-    """Inverted index of a shard's documents for BM25."""
+    """Inverted index of a shard's documents for BM25, over the words (sorted hashes) that they share."""
 
-    def __init__(self, docs: list[np.ndarray], opens: np.ndarray, rarity: np.ndarray, average: float):
+    def __init__(self, docs: list[np.ndarray], opens: np.ndarray, words: np.ndarray, rarity: np.ndarray, average: float):
         found = [np.unique(word_hashes(d, opens), return_counts=True) for d in docs]
-        words, counts = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+        hashes, counts = (np.concatenate([f[i] for f in found]) for i in (0, 1))
         doc = np.repeat(np.arange(len(docs)), [len(f[0]) for f in found])
-        order = np.argsort(words, kind="stable")
-        starts = np.flatnonzero(np.append(True, np.diff(words[order]) != 0))
-        ends = np.append(starts[1:], len(words))
-        self.doc = doc[order]
-        length = np.array([len(d) for d in docs])[self.doc]
-        self.score = (rarity[counter(words[order])] * counts[order] * (K1 + 1)
-                      / (counts[order] + K1 * (1 - B + B * length / average)))
-        group = np.repeat(np.arange(len(starts)), ends - starts)
-        shared = (ends - starts)[group] > 1
-        # the lists that each document's rarest shared words name, rarest first
-        rank = np.lexsort((rarity[counter(words[order])][shared] * -1, self.doc[shared]))
-        self.lists = group[shared][rank]
-        self.first = np.searchsorted(self.doc[shared][rank], np.arange(len(docs) + 1))
-        self.starts, self.ends = starts, ends
+        word = np.searchsorted(words, hashes)
+        shared = np.searchsorted(words, hashes, "right") > word
+        word, doc, counts = word[shared], doc[shared], counts[shared]
+        length = np.array([len(d) for d in docs])[doc]
+        score = rarity[word] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / average))
+        self.words, self.first, self.rarity = word, np.searchsorted(doc, np.arange(len(docs) + 1)), rarity
+        order = np.argsort(word, kind="stable")
+        self.doc, self.score = doc[order], score[order]
+        self.sizes = np.bincount(word, minlength=len(words))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        # words in many documents have a score for every document, which adds up faster than a list
+        often = self.sizes * 4 > len(docs)
+        self.row = np.where(often, np.cumsum(often) - 1, -1)
+        self.rows = np.zeros((often.sum(), len(docs)), np.float32)
+        self.rows[self.row[word[often[word]]], doc[often[word]]] = score[often[word]]
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share rare words with the seed, best first."""
-        lists = self.lists[self.first[seed]:min(self.first[seed + 1], self.first[seed] + QUERY_WORDS)]
-        if not len(lists):
-            return lists
-        at = np.concatenate([np.arange(a, b) for a, b in zip(self.starts[lists], self.ends[lists])])
-        at = at[unused[self.doc[at]]]
-        found, place = np.unique(self.doc[at], return_inverse=True)
-        return found[np.argsort(-np.bincount(place, self.score[at], len(found)), kind="stable")]
+        """Unused documents that share words with the seed, best first."""
+        words = self.words[self.first[seed]:self.first[seed + 1]]
+        words = words[np.argsort(-self.rarity[words], kind="stable")][:QUERY_WORDS]
+        row = self.row[words]
+        listed = words[row < 0]
+        sizes = self.sizes[listed]
+        at = np.repeat(self.starts[listed] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        scores = self.rows[row[row >= 0]].sum(axis=0) + np.bincount(self.doc[at], self.score[at], len(unused))
+        found = np.flatnonzero(unused & (scores > 0))
+        return found[np.argsort(-scores[found], kind="stable")]
 
 
 def fill_windows(lengths: np.ndarray, index: Index, window: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -147,46 +165,28 @@ def pack_documents(docs: DataFrame, path: str, window: int = 1024) -> DataFrame:
     ``window`` ids, but for the last of each shard. Rows that repeat are packed each for
     itself; other columns are ignored.
     """
-    def tokenize(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def tokenize(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         kind = np.uint16 if len(encoding(path)[1]) <= 1 << 16 else np.uint32
         for texts in batches:
-            yield pd.Series([np.append(encode(t, path), SEPARATOR).astype(kind).tobytes()
-                             for t in texts], dtype=object)
-
-    def unpack(packed: bytes, opens: np.ndarray) -> np.ndarray:
-        return np.frombuffer(packed, np.uint16 if len(opens) <= 1 << 16 else np.uint32)
+            ids = [np.append(encode(t, path), SEPARATOR).astype(kind) for t in texts]
+            yield pd.DataFrame({"ids": [i.tobytes() for i in ids], "size": [len(i) for i in ids]})
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    tokens = keep(docs.select("doc_id", F.pandas_udf(tokenize, "binary")(text).alias("ids"))
+    tokens = keep(docs.select("doc_id", F.pandas_udf(tokenize, "ids binary, size long")(text).alias("encoded"))
+                  .select("doc_id", "encoded.*")
                   .withColumn("row", F.monotonically_increasing_id()), "document-ids")
 
-    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        opens, seen, size, rows = encoding(path)[1], np.zeros(COUNTERS, np.int64), 0, 0
-        for batch in batches:
-            for packed in batch["ids"]:
-                ids = unpack(packed, opens)
-                seen[np.unique(counter(word_hashes(ids, opens)))] += 1
-                size, rows = size + len(ids), rows + 1
-        used = np.flatnonzero(seen)
-        yield pd.DataFrame({"counter": [-2, -1, *used], "n": [rows, size, *seen[used]]})
-
-    counted = (tokens.select("ids").mapInPandas(count_words, "counter int, n long")
-               .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())  # at most COUNTERS + 2 rows
-    totals = dict(zip(counted["counter"][counted["counter"] < 0], counted["n"][counted["counter"] < 0]))
-    rows, size = max(1, totals.get(-2, 0)), totals.get(-1, 0)
-    frequency = np.zeros(COUNTERS)
-    known = counted[counted["counter"] >= 0]
-    frequency[known["counter"].to_numpy(int)] = known["n"]
-    rarity = docs.sparkSession.sparkContext.broadcast(
-        np.log1p((rows - frequency + 0.5) / (frequency + 0.5)).astype(np.float32))
-    shards = parts_for(size, SHARD)
-
-    def pack(shard: pd.DataFrame) -> pd.DataFrame:
+    rows, size = tokens.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    tokens = tokens.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(parts_for(size, SHARD))))
+
+    def pack(shard: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         opens = encoding(path)[1]
         shard = shard.sort_values("row")
         ids = [unpack(p, opens) for p in shard["ids"]]
         lengths = np.array([len(i) for i in ids])
-        index = Index(ids, opens, rarity.value, size / rows)
+        hashes, n = words["word"].to_numpy(np.int64).view(np.uint64), words["n"].to_numpy(float)
+        order = np.argsort(hashes)
+        index = Index(ids, opens, hashes[order], np.log1p((rows - n + 0.5) / (n + 0.5))[order], size / rows)
         pieces = pd.DataFrame(fill_windows(lengths, index, window), columns=["doc", "start", "length", "sequence", "offset"])
         doc = pieces["doc"].to_numpy()
         return pd.DataFrame({
@@ -196,8 +196,8 @@ def pack_documents(docs: DataFrame, path: str, window: int = 1024) -> DataFrame:
             "offset": pieces["offset"]})
 
     kind = dict(docs.dtypes)["doc_id"]
-    return (tokens.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))).groupBy("shard").applyInPandas(
-        pack, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"))
+    return tokens.groupBy("shard").cogroup(count_shared_words(tokens, path).groupBy("shard")).applyInPandas(
+        pack, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def run_pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from shelfwise.llm.bytepairs import decode, encode, read_ranks, tokenizer_file, vocabulary
-from shelfwise.llm.packing import SPLIT, pack_documents
+from shelfwise.llm.packing import SPLIT, count_shared_words, encoding, pack_documents, word_hashes
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +59,12 @@ def test_added_tokens_are_one_id(documents):
     for i, text in enumerate(texts):
         ids = np.frombuffer(b"".join(pieces["ids"][pieces["doc_id"] == i]), "<u4").tolist()
         assert ids == known.encode(text, add_special_tokens=False).ids + [0]
+
+
+def test_words_are_counted_one_by_one_over_all_shards(spark, path):
+    rng = np.random.default_rng(2)
+    docs = [rng.integers(300, 50_000, 3000).astype(np.uint16) for _ in range(60)]
+    rows = [(i % 3, d.tobytes()) for i, d in enumerate(docs)]
+    expected = Counter(w for d in docs for w in set(word_hashes(d, encoding(path)[1]).view(np.int64).tolist()))
+    found = count_shared_words(spark.createDataFrame(rows, "shard long, ids binary"), path).collect()
+    assert found and all(expected[r.word] == r.n for r in found)
