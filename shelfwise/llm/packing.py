@@ -27,8 +27,6 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 SEPARATOR = 0
 #: Tokens of a shard.
 SHARD = 4_000_000
-#: Rare words of a seed that look for neighbours.
-QUERY_WORDS = 16
 K1, B = 1.2, 0.75
 
 
@@ -105,7 +103,7 @@ class Index:
         word, doc, counts = word[shared], doc[shared], counts[shared]
         length = np.array([len(d) for d in docs])[doc]
         score = rarity[word] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / average))
-        self.words, self.first, self.rarity = word, np.searchsorted(doc, np.arange(len(docs) + 1)), rarity
+        self.words, self.first = word, np.searchsorted(doc, np.arange(len(docs) + 1))
         order = np.argsort(word, kind="stable")
         self.doc, self.score = doc[order], score[order]
         self.sizes = np.bincount(word, minlength=len(words))
@@ -119,7 +117,6 @@ class Index:
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """Unused documents that share words with the seed, best first."""
         words = self.words[self.first[seed]:self.first[seed + 1]]
-        words = words[np.argsort(-self.rarity[words], kind="stable")][:QUERY_WORDS]
         row = self.row[words]
         listed = words[row < 0]
         sizes = self.sizes[listed]

@@ -8,7 +8,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from shelfwise.llm.bytepairs import decode, encode, read_ranks, tokenizer_file, vocabulary
-from shelfwise.llm.packing import SPLIT, count_shared_words, encoding, pack_documents, word_hashes
+from shelfwise.llm.packing import SPLIT, Index, count_shared_words, encoding, pack_documents, word_hashes
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +68,15 @@ def test_words_are_counted_one_by_one_over_all_shards(spark, path):
     expected = Counter(w for d in docs for w in set(word_hashes(d, encoding(path)[1]).view(np.int64).tolist()))
     found = count_shared_words(spark.createDataFrame(rows, "shard long, ids binary"), path).collect()
     assert found and all(expected[r.word] == r.n for r in found)
+
+
+def test_neighbours_are_scored_by_all_shared_words():
+    # ids are words; 20 rare words each lead to another document, 40 common ones to the last
+    docs = [np.arange(60), *[np.array([i, *range(100 + 50 * i, 149 + 50 * i)]) for i in range(20)], np.arange(20, 60),
+            *[np.arange(20, 60)[i::2].repeat(2) for i in range(2)]]
+    opens = np.ones(2000, bool)
+    hashes = [word_hashes(d, opens) for d in docs]
+    words, n = np.unique(np.concatenate([np.unique(h) for h in hashes]), return_counts=True)
+    index = Index(docs, opens, words[n > 1], np.log1p((len(docs) - n + 0.5) / (n + 0.5))[n > 1], 50)
+    found = index.neighbours(0, np.arange(len(docs)) > 0).tolist()
+    assert found[0] == 21 and sorted(found) == list(range(1, len(docs)))
