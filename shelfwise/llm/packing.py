@@ -53,6 +53,11 @@ def encode(text: str, path: str) -> np.ndarray:
     tokenizer, added = added_tokens(path)
     if any(token in text for token in added):
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    return encode_plain(text, path)
+
+
+def encode_plain(text: str, path: str) -> np.ndarray:
+    """The ids of a text in which added tokens are text like any other."""
     try:
         return encoding(path)[0].encode_to_numpy(text)
     except ValueError:  # white space too long for the encoder's regular expression
