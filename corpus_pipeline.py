@@ -20,13 +20,15 @@ from shelfwise.llm.tables import keep, read_table
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality model, learned from the labels, rates 0.5 or more."""
-    scored = score_quality(docs, learn_quality(docs, read_table(spark, sf_dir, "labels")))
-    return scored.where("quality_score >= 0.5").drop("quality_score")
+    model = learn_quality(docs, read_table(spark, sf_dir, "labels"))
+    whole = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return score_quality(whole, model).where("quality_score >= 0.5").select("row.*")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    return apply_quality_rules(docs).where("kept").select("row.*")
+    # stored first: a filter on the verdict would work out its distances again for every condition
+    return keep(apply_quality_rules(docs).select("row", "kept"), "judged-documents").where("kept").select("row.*")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

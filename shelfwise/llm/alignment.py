@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfwise.llm.bytepairs import read_ranks, tokenizer_file
 from shelfwise.llm.packing import encode_plain
-from shelfwise.llm.tables import keep, read_table
+from shelfwise.llm.tables import keep, read_table, release_memory
 
 #: Ends that a piece of a merge holds.
 PIECE = 256
 #: Characters that are aligned at once, and tokens of both kinds in a share of the documents.
-BATCH, SHARE = 1 << 20, 3_000_000
+BATCH, SHARE = 1 << 18, 3_000_000
 #: Bits of an id within a pair of ids.
 ID = 20
 
@@ -193,6 +193,7 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
                 held += (found["a"].str.len().sum() + found["b"].str.len().sum()) // 4
                 if held >= SHARE:
                     share, held = share + 1, 0
+            release_memory()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         share, held = None, []
@@ -210,6 +211,7 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
                 held += [linked_pairs(part)[1] for part in slices(rows, rows["a"].str.len(), BATCH)]
         if held:
             yield counted()
+        release_memory()
 
     def judge(docs: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
         pairs = pairs.sort_values("pair")
@@ -224,6 +226,7 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
                 "n_b": part["b"].str.len().to_numpy() // 4, "n_groups": part["a_sizes"].str.len().to_numpy() // 4,
                 "n_links": total(n), "n_best": total(n * (n_docs[at] == most[at])), "count_sum": total(n * n_docs[at]),
                 "groups": write_groups(part, names)}))
+        release_memory()
         return pd.concat(out)
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))

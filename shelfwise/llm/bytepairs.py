@@ -14,18 +14,18 @@ import base64
 import heapq
 import json
 import os
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shelfwise.llm.tables import read_table
+from shelfwise.llm.tables import read_table, release_memory
 
 #: Pieces that a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Characters that are split at once.
 BATCH = 1 << 20
 #: Bytes from which on a piece is merged by itself.
@@ -33,8 +33,8 @@ LONG = 64
 
 LETTER, NUMBER, OTHER, JOINED_BLANK, SPACE, LAST_SPACE, SHORT_ENDING, LONG_ENDING = range(8)
 START, IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_SPACE, AFTER_BLANK, ONE_LEFT, TWO_LEFT = range(8)
-#: The code points with the Unicode property White_Space.
-WHITE_SPACE = [9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+#: The character classes that vocabularies split by, as regular expressions name them.
+CLASSES = {r"\p{L}": LETTER, r"\p{N}": NUMBER, r"\s": SPACE}
 
 
 def step(state: int, kind: int) -> tuple[int, bool]:
@@ -98,10 +98,17 @@ def states_before(kinds: np.ndarray, products: np.ndarray, functions: np.ndarray
 
 @lru_cache(1)
 def character_kinds() -> np.ndarray:
-    """LETTER, NUMBER, SPACE or OTHER by code point."""
-    first = {"L": LETTER, "N": NUMBER}
-    kinds = np.array([first.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], np.uint8)
-    kinds[WHITE_SPACE] = SPACE
+    """LETTER, NUMBER, SPACE or OTHER by code point.
+
+    Versions of Unicode differ in what they call a letter. This asks the tiktoken library, with a
+    vocabulary of single bytes, which of all characters are in a class.
+    """
+    every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    kinds = np.full(0x110000, OTHER, np.uint8)
+    for name, kind in CLASSES.items():
+        of_class = tiktoken.Encoding(name, pat_str=name, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        found = bytes(of_class.encode_ordinary(every)).decode()
+        kinds[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     return kinds
 
 
@@ -317,10 +324,28 @@ def decode(ids: Column, path: str) -> Column:
     return F.pandas_udf(run, "binary")(ids)
 
 
+def encode_documents(docs: DataFrame, path: str) -> DataFrame:
+    """Documents (doc_id, text) -> (doc_id, ids, decoded), one row each: what ``encode`` and ``decode`` return.
+
+    Both happen in one Python step, which loads the vocabulary once and hands on a few texts at a time.
+    A null text counts as empty, rows that repeat are encoded each for itself, and other columns are ignored.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = vocabulary(path)
+        for batch in batches:
+            sizes = batch["text"].str.len()
+            for _, part in batch.groupby((sizes.cumsum() - sizes) // BATCH, sort=False):
+                ids = own.encode(part["text"].to_list())
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids, "decoded": list(map(own.decode, ids))})
+        release_memory()
+
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return docs.select("doc_id", text.alias("text")).mapInPandas(
+        run, f"doc_id {dict(docs.dtypes)['doc_id']}, ids binary, decoded binary")
+
+
 def run_encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text decoded from them."""
-    path = tokenizer_file("byte_bpe_50k.tiktoken")
-    ids = read_table(spark, source_dir, "documents").select("doc_id", encode(F.col("text"), path).alias("ids"))
-    return (ids.withColumn("decoded", decode(F.col("ids"), path))
-            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+    encoded = encode_documents(read_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

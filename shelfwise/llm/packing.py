@@ -9,6 +9,7 @@ so only a shard's last window has padding.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,7 +21,7 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfwise.llm.bytepairs import read_ranks, tokenizer_file, vocabulary
-from shelfwise.llm.tables import keep, parts_for, read_table
+from shelfwise.llm.tables import keep, parts_for, read_table, release_memory
 
 #: How a GPT-2 vocabulary splits text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -31,28 +32,33 @@ K1, B = 1.2, 0.75
 
 
 @lru_cache(2)
-def added_tokens(path: str) -> tuple[tokenizers.Tokenizer | None, dict[str, int]]:
-    """The tokenizer of a ``.json`` file, and the ids of the strings that it keeps whole."""
+def added_tokens(path: str) -> dict[str, int]:
+    """The strings that the tokenizer of a ``.json`` file keeps whole, with their ids."""
     if not path.endswith(".json"):
-        return None, {}
-    tokenizer = tokenizers.Tokenizer.from_file(path)
-    return tokenizer, {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+@lru_cache(2)
+def whole_tokenizer(path: str) -> tokenizers.Tokenizer:
+    """The tokenizer itself, which only texts with added tokens need."""
+    return tokenizers.Tokenizer.from_file(path)
 
 
 @lru_cache(2)
 def encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoding of a vocabulary file, and which of its tokens start with white space."""
     ranks = read_ranks(path)
-    opens = np.zeros(max([*ranks.values(), *added_tokens(path)[1].values()]) + 1, bool)
+    opens = np.zeros(max([*ranks.values(), *added_tokens(path).values()]) + 1, bool)
     opens[[i for token, i in ranks.items() if token[:1].isspace()]] = True
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), opens
 
 
 def encode(text: str, path: str) -> np.ndarray:
     """The ids of a text; a string that the vocabulary file adds as a token is one id."""
-    tokenizer, added = added_tokens(path)
-    if any(token in text for token in added):
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    if any(token in text for token in added_tokens(path)):
+        return np.array(whole_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
     return encode_plain(text, path)
 
 
@@ -114,13 +120,13 @@ class Index:
         self.sizes = np.bincount(word, minlength=len(words))
         self.starts = np.cumsum(self.sizes) - self.sizes
         # words in many documents have a score for every document, which adds up faster than a list
-        often = self.sizes * 4 > len(docs)
+        often = self.sizes * 8 > len(docs)
         self.row = np.where(often, np.cumsum(often) - 1, -1)
         self.rows = np.zeros((often.sum(), len(docs)), np.float32)
         self.rows[self.row[word[often[word]]], doc[often[word]]] = score[often[word]]
 
-    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share words with the seed, best first."""
+    def neighbours(self, seed: int, unused: np.ndarray, most: int = 100) -> np.ndarray:
+        """The ``most`` best unused documents among those that share words with the seed, best first."""
         words = self.words[self.first[seed]:self.first[seed + 1]]
         row = self.row[words]
         listed = words[row < 0]
@@ -128,6 +134,8 @@ class Index:
         at = np.repeat(self.starts[listed] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         scores = self.rows[row[row >= 0]].sum(axis=0) + np.bincount(self.doc[at], self.score[at], len(unused))
         found = np.flatnonzero(unused & (scores > 0))
+        if len(found) > most:
+            found = found[scores[found] >= np.partition(scores[found], -most)[-most]]
         return found[np.argsort(-scores[found], kind="stable")]
 
 
@@ -135,16 +143,18 @@ def fill_windows(lengths: np.ndarray, index: Index, window: int) -> Iterator[tup
     """Pieces (document, start, length, sequence, offset) that hold every token once."""
     unused = np.ones(len(lengths), bool)
     sequence = offset = following = 0
-    waiting: list[int] = []
+    seed, waiting = -1, []  # the open window's first document, and its best neighbours, best last
+    doc = -1
     for _ in range(len(lengths)):
-        while waiting and not unused[waiting[-1]]:
-            waiting.pop()
+        for candidate in {seed: 0, doc: 0} if doc >= 0 else ():  # after the seed's neighbours, those of the last document
+            if not waiting:
+                seed, waiting = candidate, index.neighbours(candidate, unused)[::-1].tolist()
         if waiting:
             doc = waiting.pop()
         else:
             while not unused[following]:
                 following += 1
-            doc = following
+            doc = seed = following
         unused[doc] = False
         start, opened = 0, offset == 0
         while start < lengths[doc]:
@@ -153,8 +163,8 @@ def fill_windows(lengths: np.ndarray, index: Index, window: int) -> Iterator[tup
             start, offset = start + length, offset + length
             if offset == window:
                 sequence, offset, opened = sequence + 1, 0, True
-        if offset and (opened or not waiting):  # it is the seed of the open window
-            waiting = index.neighbours(doc, unused)[::-1].tolist()
+        if offset and opened:
+            seed, waiting = doc, []
 
 
 def pack_documents(docs: DataFrame, path: str, window: int = 1024) -> DataFrame:
@@ -191,6 +201,8 @@ def pack_documents(docs: DataFrame, path: str, window: int = 1024) -> DataFrame:
         index = Index(ids, opens, hashes[order], np.log1p((rows - n + 0.5) / (n + 0.5))[order], size / rows)
         pieces = pd.DataFrame(fill_windows(lengths, index, window), columns=["doc", "start", "length", "sequence", "offset"])
         doc = pieces["doc"].to_numpy()
+        del index
+        release_memory()
         return pd.DataFrame({
             "doc_id": shard["doc_id"].to_numpy()[doc], "start": pieces["start"], "length": pieces["length"],
             "ids": [ids[d][s:s + n].astype("<u4").tobytes() for d, s, n in zip(doc, pieces["start"], pieces["length"])],

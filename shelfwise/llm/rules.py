@@ -45,11 +45,13 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         lambda i: F.call_function("shiftleft", F.xxhash64(word(i), word(i + 1), word(i + 2)), F.col("_bits")).bitwiseOR(i)))
     docs = docs.select("*", F.sort_array(windows).alias("_windows"))
     window = lambda i: F.get("_windows", i)
+    place = lambda i: window(i).bitwiseAND(F.col("_places") - 1)
+    # in a text of millions of words few bits of the hash are left, so the words decide
+    same = lambda i, k: word(place(i).cast("int") + k) == word(place(i + 1).cast("int") + k)
     pairs = F.when(F.size("_windows") >= 2, F.filter(
         F.sequence(F.lit(0), F.size("_windows") - 2),
-        lambda i: window(i).bitwiseXOR(window(i + 1)).between(0, F.col("_places") - 1)))
+        lambda i: window(i).bitwiseXOR(window(i + 1)).between(0, F.col("_places") - 1) & same(i, 0) & same(i, 1) & same(i, 2)))
     docs = docs.select("*", pairs.alias("_pairs"))
-    place = lambda i: window(i).bitwiseAND(F.col("_places") - 1)
     places = F.array_sort(F.array_union(F.transform("_pairs", place), F.transform("_pairs", lambda i: place(i + 1))))
     long = lambda n: F.lit(n).cast("long")
     covered = F.aggregate(places, F.struct(long(0).alias("n"), long(-3).alias("last")),
@@ -123,16 +125,19 @@ def closest(found: str, references: list[list[float]], apart) -> Column:
 
 
 def apply_quality_rules(docs: DataFrame, least_words: int = 50, most_repeated: int = 50,
-                        characters_apart: float = 0.28, words_apart: float = 0.25, words_needed: int = 200) -> DataFrame:
+                        characters_apart: float = 0.28, words_apart: float = 0.25, words_needed: int = 200,
+                        documents_needed: int = 10) -> DataFrame:
     """Documents (text, lang) -> the same rows with counts, ``base_failed`` and ``kept``.
 
     A text fails at once with fewer than ``least_words`` words or if more than
     ``most_repeated`` percent of them lie in three-word windows that occur twice. It goes
     too if its character classes are further than ``characters_apart`` from every
     language's, or, from ``words_needed`` words on, its common words further than
-    ``words_apart``. A null text has no words. Every value of ``lang`` has a reference, made
-    of its sound texts. Texts without ``lang`` may be in a language that has none, so their
-    words are not judged; without any reference nothing more is judged.
+    ``words_apart``. A null text has no words. Every value of ``lang`` with ``documents_needed`` sound
+    texts has a reference made of them, so a few odd texts can't vouch for each other. The words of texts
+    whose ``lang`` is null or has no reference are not judged; without any reference nothing more
+    is judged. Rows that repeat are judged each for itself, and the columns of the documents are
+    kept together in ``row``, so that their names can't clash with those of the results.
     """
     row = F.struct(*docs.columns).alias("row")
     measured = keep(measure_texts(docs.select(row, "text", "lang")).withColumn(
@@ -141,9 +146,11 @@ def apply_quality_rules(docs: DataFrame, least_words: int = 50, most_repeated: i
     measured = measured.withColumn("_characters", shares(F.col("_characters")))
     sound = measured.where(~F.col("base_failed") & F.col("lang").isNotNull())
     averages = sound.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.array(
-        *[F.avg(F.col("_characters")[i]) for i in range(len(CLASSES) + 2)]).alias("characters")).collect()  # a row for each language
+        *[F.avg(F.col("_characters")[i]) for i in range(len(CLASSES) + 2)]).alias("characters")).where(F.col("n") >= documents_needed).collect()  # a row for each language
     if not averages:
         return measured.withColumn("kept", ~F.col("base_failed"))
+    known = F.col("lang").isin([r["lang"] for r in averages])
+    sound = sound.where(known)
     words = common_words(sound)
     common = {r["lang"]: [0.0] * len(words) for r in averages}
     texts = {r["lang"]: r["n"] for r in averages}
@@ -155,7 +162,7 @@ def apply_quality_rules(docs: DataFrame, least_words: int = 50, most_repeated: i
         "*", closest("_characters", [r["characters"] for r in averages], characters_distance).alias("characters_apart"),
         closest("_common", [[*c, max(0.0, 1 - sum(c))] for c in common.values()], words_distance).alias("words_apart"))
     return measured.withColumn("kept", ~F.col("base_failed") & (F.col("characters_apart") <= characters_apart)
-                               & (F.col("lang").isNull() | (F.col("n_words") < words_needed)
+                               & (~F.coalesce(known, F.lit(False)) | (F.col("n_words") < words_needed)
                                   | (F.col("words_apart") <= words_apart)))
 
 

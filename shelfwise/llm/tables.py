@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -33,3 +34,10 @@ def held_out(doc_id) -> F.Column:
 def parts_for(amount: float, per_part: float, most: int = 1 << 20) -> int:
     """How many parts of about ``per_part`` hold ``amount``; at least one."""
     return max(1, min(most, math.ceil(amount / per_part)))
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps Python workers for later tasks, which may need it elsewhere."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)

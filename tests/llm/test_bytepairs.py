@@ -7,7 +7,7 @@ import tiktoken
 import tokenizers
 from pyspark.sql import functions as F
 
-from shelfwise.llm.bytepairs import decode, encode, read_ranks, tokenizer_file, vocabulary
+from shelfwise.llm.bytepairs import decode, encode, encode_documents, read_ranks, tokenizer_file, vocabulary
 from shelfwise.llm.packing import SPLIT, Index, count_shared_words, encoding, pack_documents, word_hashes
 
 
@@ -29,10 +29,23 @@ def test_ids_equal_the_reference_encoder(path, odd_texts):
         assert own.decode(packed) == text.encode()
 
 
+def test_every_character_is_split_as_the_reference_encoder_does(path):
+    known = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=read_ranks(path), special_tokens={})
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}a1{c}1!{c}" for c in characters[i:i + 2000]) for i in range(0, len(characters), 2000)]
+    for text, packed in zip(texts, vocabulary(path).encode(texts)):
+        assert np.frombuffer(packed, "<u4").tolist() == known.encode_ordinary(text)
+
+
 def test_columns_round_trip(documents, odd_texts, path):
     docs = documents(odd_texts).withColumn("ids", encode(F.col("text"), path))
     for row in docs.select("text", decode(F.col("ids"), path).alias("back")).collect():
         assert bytes(row.back).decode() == (row.text or "")
+    both = {r.doc_id: r for r in encode_documents(docs.drop("ids"), path).collect()}
+    for row in docs.collect():
+        assert both[row.doc_id].ids == row.ids and bytes(both[row.doc_id].decoded).decode() == (row.text or "")
+    assert encode_documents(docs.drop("ids").union(docs.drop("ids")), path).count() == 2 * len(odd_texts)
+    assert encode_documents(docs.limit(0), path).count() == 0
 
 
 def test_packing_holds_every_id_once(documents, odd_texts, path):

@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from shelfwise.llm.languages import identify_languages, learn_languages
 from shelfwise.llm.quality import learn_quality, score_quality
 from shelfwise.llm.rules import apply_quality_rules
@@ -84,6 +86,22 @@ def test_every_language_has_a_reference(documents):
     assert len(kept) == 61 and [i for i, k in kept.items() if not k] == [120]
 
 
+def test_few_odd_texts_are_no_reference(documents):
+    rng = random.Random(9)
+    clean = [" ".join(rng.choice(["the", "of", "and", "to", "in", "is"]) if rng.random() < 0.4 else "".join(rng.choices("aeklmnorst", k=6))
+                      for _ in range(300)) for _ in range(20)]
+    junk = " ".join("".join(rng.choices("0123456789#*", k=6)) for _ in range(300))  # made up
+    docs = documents(clean + [junk]).unionByName(documents([junk, junk], ids=[50, 50], lang="zz"))
+    assert sorted(r["row"].doc_id for r in apply_quality_rules(docs).where("not kept").collect()) == [20, 50, 50]
+
+
+def test_equal_hashes_of_different_words_are_no_repeat(documents, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda first, *_, whole=F.xxhash64: whole(first))
+    words = [f"w{i}" for i in range(100)]
+    row = apply_quality_rules(documents([" ".join([*words, "p q r", *reversed(words), "p q r"])])).first()
+    assert (row.n_words, row.n_repeat_words) == (206, 6)
+
+
 def test_shards_are_equal_and_gapless(documents, odd_texts):
     rng = random.Random(8)
     texts = odd_texts[:7] + ["word " * rng.randint(1, 30) + str(i // 2) for i in range(900)] + ["copy"] * 400
