@@ -103,16 +103,18 @@ def _p(c: str) -> str:
     return f"(CASE WHEN {c} IN {_TOKENS} THEN NULL ELSE {c} END)"
 
 
-_BASE_SQL = f"""base AS (
-  SELECT DISTINCT {_p('customer_id')} AS customer_id, name, email, city,
-         CAST(TRY_STRPTIME({_p('signup_date')}, '%Y-%m-%d') AS DATE) AS signup_date
-  FROM shoppers),
-upd AS (SELECT DISTINCT * FROM shopper_updates),
+LAST_CHANGE_CTES = """upd AS (SELECT DISTINCT * FROM shopper_updates),
 last AS (SELECT customer_id, op, name, email, city, updated_at FROM (
            SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id
                                         ORDER BY updated_at DESC, update_id DESC) AS r
            FROM upd) WHERE r = 1)"""
 
+_BASE_SQL = f"""base AS (
+  SELECT DISTINCT {_p('customer_id')} AS customer_id, name, email, city,
+         CAST(TRY_STRPTIME({_p('signup_date')}, '%Y-%m-%d') AS DATE) AS signup_date
+  FROM shoppers),
+{LAST_CHANGE_CTES}"""
+
 SHOPPER_UPSERT_SQL = "WITH " + _BASE_SQL + """
 SELECT COALESCE(l.customer_id, b.customer_id) AS customer_id,
        CASE WHEN l.customer_id IS NULL THEN b.name ELSE l.name END AS name,

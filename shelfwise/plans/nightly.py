@@ -366,7 +366,7 @@ def store_clean_tables(exports: Exports, destination: str) -> dict[str, str]:
     both before anything is written. Each table is replaced whole, so rerunning after
     a stop (at any point) ends with exactly the tables of one clean run.
     """
-    warehouse.refuse_overlap(destination, exports.locations)
+    warehouse.refuse_overlap(exports.orders.sparkSession, destination, exports.locations)
     validate_dates(exports)
     return warehouse.store_tables(clean_exports(exports).stored(), destination,
                                   exports.locations)
@@ -442,6 +442,12 @@ def run_stored_table_sql(spark: SparkSession, source_dir: str) -> DataFrame:
         FROM {orders} GROUP BY status""")
 
 
+STATUS_TOTALS_SQL = BASE_CTES + """
+SELECT status, COUNT(*) AS lines, SUM(quantity) AS copies, CAST(SUM(revenue) AS DOUBLE) AS revenue
+FROM enriched GROUP BY status
+"""
+
+
 # ---------------------------------------------------------------- incremental load
 
 def load_order_days(orders: DataFrame, table: str, days: Iterable[date] = ()) -> None:

@@ -16,29 +16,32 @@ from pyspark.sql import DataFrame, SparkSession
 CLEAN_TABLES: tuple[str, ...] = ("customers", "books", "orders", "reviews")
 
 
-def _norm(path: str) -> str:
-    """The location as one absolute spelling: local and relative paths from the root, no ``..``."""
-    scheme, _, rest = path.strip().rpartition("://")
-    if scheme not in ("", "file"):
-        host, _, inside = rest.partition("/")
-        return f"{scheme}://{host}{posixpath.normpath('/' + inside)}".rstrip("/")
-    return os.path.abspath("/" + rest.lstrip("/") if scheme else rest.removeprefix("file:")).replace("//", "/")
-
-
-def overlaps(a: str, b: str) -> bool:
+def full_location(spark: SparkSession, path: str) -> str:
+    """One spelling for each place: the scheme and host of the session's file system where the path names none."""
+    hadoop, java = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jvm.java
+    default = hadoop.FileSystem.getDefaultUri(spark.sparkContext._jsc.hadoopConfiguration())
+    local = default.getScheme() == "file" and "://" not in path
+    home = os.getcwd() if local else "/user/" + java.lang.System.getProperty("user.name")
+    place = hadoop.Path(path.strip()).makeQualified(default, hadoop.Path(home)).toUri()
+    scheme = "s3" if place.getScheme() in ("s3a", "s3n") else place.getScheme()
+    host = (place.getAuthority() or "").removesuffix(":8020" if scheme == "hdfs" else "")
+    return f"{scheme}://{host}{posixpath.normpath('/' + place.getPath().lstrip('/'))}"
+
+
+def overlaps(spark: SparkSession, a: str, b: str) -> bool:
     """True when one location is the other or lies inside it."""
-    x, y = _norm(a), _norm(b)
-    return x == y or x.startswith(y + "/") or y.startswith(x + "/")
+    x, y = (full_location(spark, place).rstrip("/") + "/" for place in (a, b))
+    return x.startswith(y) or y.startswith(x)
 
 
-def refuse_overlap(destination: str, inputs: Iterable[str]) -> None:
+def refuse_overlap(spark: SparkSession, destination: str, inputs: Iterable[str]) -> None:
     """Raise before anything is written if the destination overlaps an input location.
 
     Overwriting a folder that is also being read deletes the input first and leaves an
     empty table, so this is checked up front.
     """
     for src in inputs:
-        if overlaps(destination, src):
+        if overlaps(spark, destination, src):
             raise ValueError(f"destination {destination!r} overlaps input {src!r}")
 
 
@@ -56,7 +59,9 @@ def write_table(df: DataFrame, warehouse: str, name: str) -> str:
 def store_tables(tables: Mapping[str, DataFrame], warehouse: str,
                  inputs: Iterable[str] = ()) -> dict[str, str]:
     """Replace every table in ``tables`` under ``warehouse``; refuse overlap first."""
-    refuse_overlap(warehouse, list(inputs))
+    for df in tables.values():
+        refuse_overlap(df.sparkSession, warehouse, inputs)
+        break
     return {name: write_table(df, warehouse, name) for name, df in tables.items()}
 
 
@@ -117,6 +122,34 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
             df.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
 
 
+# ---------------------------------------------------------------- replacing a table by what is made of it
+
+def _draft_path(warehouse: str, name: str) -> str:
+    return table_path(warehouse, f"_draft_{name}")
+
+
+def redraft_table(df: DataFrame, warehouse: str, name: str) -> None:
+    """Replace a stored table by ``df``, which may be made from this very table.
+
+    The rows are first written to a draft beside the table, which is removed in the end. If the run
+    stops while the table is being replaced, the draft is whole; ``finish_redraft`` goes on from it.
+    """
+    spark, draft = df.sparkSession, _draft_path(warehouse, name)
+    df.write.mode("overwrite").parquet(draft)
+    write_table(spark.read.schema(df.schema).parquet(draft), warehouse, name)
+    fs, written = _fs(spark, draft)
+    fs.delete(written, True)  # written above
+
+
+def finish_redraft(spark: SparkSession, warehouse: str, name: str) -> None:
+    """If an earlier run stopped while it replaced this table, finish that, so that no draft is left."""
+    path, draft = table_path(warehouse, name), _draft_path(warehouse, name)
+    if table_exists(spark, draft):
+        if not table_exists(spark, path):
+            write_table(spark.read.parquet(draft), warehouse, name)
+        redraft_table(spark.read.parquet(path), warehouse, name)
+
+
 # ---------------------------------------------------------------- versioned tables
 
 def _fs(spark: SparkSession, path: str):

@@ -27,6 +27,7 @@ CASES = {
     "order_preview": (nightly.run_order_preview, nightly.ORDER_PREVIEW_SQL, True),
     "end_to_end_job": (nightly.run_end_to_end_job, reports.STACKED_REPORTS_SQL, False),
     "report_suite": (nightly.run_report_suite, reports.STACKED_REPORTS_SQL, False),
+    "stored_table_sql": (nightly.run_stored_table_sql, nightly.STATUS_TOTALS_SQL, False),
     "incremental_order_load": (nightly.run_incremental_order_load,
                                nightly.INCREMENTAL_ORDER_LOAD_SQL, False),
 }

@@ -195,11 +195,26 @@ def test_ratings_must_look_like_numbers(spark, text):
         rules.valid_reviews(builders.frames(spark, reviews=reviews)["reviews"]).collect()
 
 
-def test_overlap_sees_through_relative_spellings():
+def test_overlap_sees_through_spellings(spark):
     here = os.getcwd()
-    assert warehouse.overlaps("/data/x/../in", "/data/in")
-    assert warehouse.overlaps("in", f"file://{here}/in/day") and warehouse.overlaps("hdfs://a/x/../in", "hdfs://a/in")
-    assert not warehouse.overlaps("/data/in", "/data/input") and not warehouse.overlaps("hdfs://a/in", "hdfs://b/in")
+    same = [("/data/x/../in", "/data/in"), ("in", f"file://{here}/in/day"), ("hdfs://a/x/../in", "hdfs://a/in"),
+            ("s3://shop/in", "s3a://shop/in/day"), ("hdfs://a/in", "hdfs://a:8020/in"), ("/", "/data")]
+    assert all(warehouse.overlaps(spark, a, b) and warehouse.overlaps(spark, b, a) for a, b in same)
+    assert not any(warehouse.overlaps(spark, a, b) for a, b in [
+        ("/data/in", "/data/input"), ("hdfs://a/in", "hdfs://b/in"), ("/data/in", "hdfs://a/data/in")])
+
+
+def test_overlap_knows_the_default_file_system(spark):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    before = settings.get("fs.defaultFS")
+    settings.set("fs.defaultFS", "hdfs://nn:8020")
+    try:
+        assert warehouse.overlaps(spark, "/data/in", "hdfs://nn:8020/data/in/day")
+        assert not warehouse.overlaps(spark, "/data/in", "file:///data/in")
+        with pytest.raises(ValueError, match="overlaps"):
+            warehouse.refuse_overlap(spark, "/data", ["hdfs://nn/data/in"])
+    finally:
+        settings.set("fs.defaultFS", before)
 
 
 def test_samples_do_not_depend_on_the_storage_layout(spark):
