@@ -94,7 +94,7 @@ def merge_ends(a: np.ndarray, b: np.ndarray, size: int = PIECE) -> tuple[np.ndar
 
 
 def align_texts(texts: list[str], a_path: str, b_path: str) -> pd.DataFrame:
-    """For each text the ids of both tokenizers, and how many tokens of each its groups have, all as packed 32-bit numbers."""
+    """For each text the packed ids of both tokenizers, and for each of its tokens a byte that is 1 if its group ends there."""
     tokens, (model, pieces) = byte_tokens(a_path), sentence_pieces(b_path)
     found = []
     for text, b in zip(texts, model.encode(texts, num_threads=1)):
@@ -105,14 +105,15 @@ def align_texts(texts: list[str], a_path: str, b_path: str) -> pd.DataFrame:
         found.append((a, b) if same else ([], []))
     ids = [np.fromiter(chain.from_iterable(f[k] for f in found), np.int64) for k in (0, 1)]
     ends = [np.cumsum(np.fromiter(map(len, names), np.int64, len(names))[i]) for names, i in zip((tokens, pieces), ids)]
-    groups = merge_ends(*ends)
-    stops = [np.cumsum([len(f[k]) for f in found]) for k in (0, 1)]
-    sizes = [np.bincount(g) for g in groups]
-    last = np.append(0, groups[0] + 1)[stops[0]]  # groups up to the end of each text
-    cut = lambda values, at: [values[i:j].astype("<u4").tobytes() for i, j in zip([0, *at], at)]
-    last = np.maximum.accumulate(last).tolist()
-    return pd.DataFrame({"a": cut(ids[0], stops[0].tolist()), "b": cut(ids[1], stops[1].tolist()),
-                         "a_sizes": cut(sizes[0], last), "b_sizes": cut(sizes[1], last)})
+    last = [np.diff(group, append=-1) != 0 for group in merge_ends(*ends)]
+    stops = [np.cumsum([len(f[k]) for f in found]).tolist() for k in (0, 1)]
+    cut = lambda values, at: [values[i:j].tobytes() for i, j in zip([0, *at], at)]
+    return pd.DataFrame({"a": cut(ids[0].astype(id_type(len(tokens))), stops[0]), "b": cut(ids[1].astype(id_type(len(pieces))), stops[1]),
+                         "a_last": cut(last[0], stops[0]), "b_last": cut(last[1], stops[1])})
+
+
+def id_type(size: int) -> type:
+    return np.uint16 if size <= 1 << 16 else np.uint32
 
 
 def slices(rows: pd.DataFrame, sizes: pd.Series, most: int) -> Iterator[pd.DataFrame]:
@@ -121,8 +122,11 @@ def slices(rows: pd.DataFrame, sizes: pd.Series, most: int) -> Iterator[pd.DataF
         yield part
 
 
-def unpack(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), "<u4").astype(np.int64)
+def unpack(docs: pd.DataFrame, side: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a tokenizer in all documents, and which of them are the last of their group."""
+    last = np.frombuffer(b"".join(docs[f"{side}_last"]), bool)
+    ids = b"".join(docs[side])
+    return np.frombuffer(ids, np.uint16 if len(ids) == 2 * len(last) else np.uint32).astype(np.int64), last
 
 
 def linked_pairs(docs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,16 +136,16 @@ def linked_pairs(docs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray
     ids are counted first, so a long text without common ends doesn't list all its pairs of tokens.
     """
     sides = []
-    for ids, sizes in ((docs["a"], docs["a_sizes"]), (docs["b"], docs["b_sizes"])):
-        sizes = unpack(sizes)
-        keys, n = np.unique(np.repeat(np.arange(len(sizes)), sizes) << ID | unpack(ids), return_counts=True)
+    for side in "ab":
+        ids, last = unpack(docs, side)
+        keys, n = np.unique(np.cumsum(last) - last << ID | ids, return_counts=True)
         sides.append((keys >> ID, keys & (1 << ID) - 1, n))
     (group_a, a, n_a), (group_b, b, n_b) = sides
     first = np.searchsorted(group_b, group_a)
     partners = np.searchsorted(group_b, group_a, "right") - first
     left = np.repeat(np.arange(len(a)), partners)
     right = np.arange(len(left)) + np.repeat(first - np.cumsum(partners) + partners, partners)
-    doc = np.repeat(np.arange(len(docs)), docs["a_sizes"].str.len() // 4)[group_a[left]]
+    doc = np.repeat(np.arange(len(docs)), [ends.count(1) for ends in docs["a_last"]])[group_a[left]]
     keys = doc << 2 * ID | a[left] << ID | b[right]
     order = np.argsort(keys, kind="stable")
     keys, n = keys[order], (n_a[left] * n_b[right])[order]
@@ -157,16 +161,15 @@ def id_names(most: int) -> list[np.ndarray]:
 
 def write_groups(docs: pd.DataFrame, names: list[np.ndarray]) -> list[str]:
     """The groups of each document as ``a1,a2|b1;a3|b2,b3``."""
-    sizes = [unpack(docs[c]) for c in ("a_sizes", "b_sizes")]
-    out = np.empty(sum(s.sum() for s in sizes), object)
+    sides = [unpack(docs, side) for side in "ab"]
+    sizes = [np.diff(np.flatnonzero(last), prepend=-1) for _, last in sides]
     start = np.cumsum(sizes[0] + sizes[1]) - sizes[0] - sizes[1]
-    for ids, size, begin, sign in ((docs["a"], sizes[0], start, 1), (docs["b"], sizes[1], start + sizes[0], 2)):
-        ids = unpack(ids)
+    out = np.empty(sum(len(ids) for ids, _ in sides), object)
+    for (ids, last), size, begin, sign in zip(sides, sizes, (start, start + sizes[0]), (1, 2)):
         at = np.arange(len(ids)) + np.repeat(begin - np.cumsum(size) + size, size)
         out[at] = names[0][ids]
-        last = np.cumsum(size) - 1
         out[at[last]] = names[sign][ids[last]]
-    stops = np.cumsum((docs["a"].str.len() + docs["b"].str.len()) // 4).tolist()
+    stops = np.cumsum(docs["a_last"].str.len() + docs["b_last"].str.len()).tolist()
     return ["".join(out[i:j])[:-1] for i, j in zip([0, *stops], stops)]
 
 
@@ -190,9 +193,10 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
                 found.insert(0, "share", share)
                 found.insert(0, "doc_id", part["doc_id"].to_numpy())
                 yield found
-                held += (found["a"].str.len().sum() + found["b"].str.len().sum()) // 4
+                held += found["a_last"].str.len().sum() + found["b_last"].str.len().sum()
                 if held >= SHARE:
                     share, held = share + 1, 0
+            batch = part = found = None  # free it before the next batch is read
             release_memory()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,7 +212,8 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
                 if held and following != share:
                     yield counted()
                 share = following
-                held += [linked_pairs(part)[1] for part in slices(rows, rows["a"].str.len(), BATCH)]
+                held += [linked_pairs(part)[1] for part in slices(rows, rows["a_last"].str.len(), BATCH)]
+            batch = rows = None  # free it before the next batch is read
         if held:
             yield counted()
         release_memory()
@@ -217,13 +222,13 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
         pairs = pairs.sort_values("pair")
         known, n_docs, most = (pairs[c].to_numpy(np.int64) for c in ("pair", "n", "most"))
         names, out = id_names(max(len(byte_tokens(a_path)), len(sentence_pieces(b_path)[1]))), []
-        for part in slices(docs, docs["a"].str.len(), BATCH):
+        for part in slices(docs, docs["a_last"].str.len(), BATCH):
             doc, pair, n = linked_pairs(part)
             at, edges = np.searchsorted(known, pair), np.searchsorted(doc, np.arange(len(part) + 1))
             total = lambda values: np.diff(np.append(0, np.cumsum(values))[edges])
             out.append(pd.DataFrame({
-                "doc_id": part["doc_id"].to_numpy(), "n_a": part["a"].str.len().to_numpy() // 4,
-                "n_b": part["b"].str.len().to_numpy() // 4, "n_groups": part["a_sizes"].str.len().to_numpy() // 4,
+                "doc_id": part["doc_id"].to_numpy(), "n_a": part["a_last"].str.len().to_numpy(),
+                "n_b": part["b_last"].str.len().to_numpy(), "n_groups": [ends.count(1) for ends in part["a_last"]],
                 "n_links": total(n), "n_best": total(n * (n_docs[at] == most[at])), "count_sum": total(n * n_docs[at]),
                 "groups": write_groups(part, names)}))
         release_memory()
@@ -231,7 +236,7 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     tokens = keep(docs.select("doc_id", text.alias("text")).mapInPandas(
-        align, f"doc_id {kind}, share long, a binary, b binary, a_sizes binary, b_sizes binary"), "aligned-tokens")
+        align, f"doc_id {kind}, share long, a binary, b binary, a_last binary, b_last binary"), "aligned-tokens")
     counts = keep(tokens.drop("doc_id").mapInPandas(count, "share long, pair long, here long"), "linked-pairs")
     totals = counts.groupBy("pair").agg(F.sum("here").alias("n")).withColumn("a", F.shiftright("pair", ID))
     best = totals.groupBy("a").agg(F.max("n").alias("most"))  # a row for each id of a vocabulary at most

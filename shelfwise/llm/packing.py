@@ -182,6 +182,7 @@ def pack_documents(docs: DataFrame, path: str, window: int = 1024) -> DataFrame:
         for texts in batches:
             ids = [np.append(encode(t, path), SEPARATOR).astype(kind) for t in texts]
             yield pd.DataFrame({"ids": [i.tobytes() for i in ids], "size": [len(i) for i in ids]})
+        release_memory()
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     tokens = keep(docs.select("doc_id", F.pandas_udf(tokenize, "ids binary, size long")(text).alias("encoded"))

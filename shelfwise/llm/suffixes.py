@@ -292,13 +292,14 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
             .groupBy("key").agg(F.collect_set("range").alias("ranges")))
 
 
-def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 400, as_text: bool = False) -> DataFrame:
     """Documents with text -> the same rows with ``kept`` (binary), ``n_bytes``, ``n_removed``, ``n_spans``.
 
     Texts are judged as UTF-8 bytes. Every byte goes that a string of ``length`` bytes
     covers which also starts anywhere else in the table, the same text included; strings
     may overlap and never cross texts. All copies of a passage go. A null text counts as
-    empty; of a repeated row both copies go. ``n_spans`` counts the removed runs of bytes.
+    empty; of a repeated row both copies go. ``n_spans`` counts the removed runs of bytes. With
+    ``as_text``, ``kept`` is text; of a character that is cut in two nothing is left.
     """
     if length < WINDOW + GRAM:
         raise ValueError(f"length must be at least {WINDOW + GRAM}")
@@ -319,10 +320,11 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                         removed, done = removed + end - done, end
                 kept.append(body[done:])
                 left = b"".join(kept)
-                out.append((left, len(body), removed, runs, hashlib.sha256(left).hexdigest()))
+                out.append((left.decode("utf-8", "ignore") if as_text else left, len(body), removed, runs,
+                            hashlib.sha256(left).hexdigest()))
             yield pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    cut_udf = F.pandas_udf(cut, "kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    cut_udf = F.pandas_udf(cut, f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     return (texts.join(ranges, "key", "left").select("row", cut_udf("body", "ranges").alias("cut")))
 
 
@@ -331,12 +333,9 @@ def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Where a passage begins or ends within a character, the rest of that character goes too.
     """
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for kept in batches:
-            yield pd.Series([b.decode("utf-8", "ignore") for b in kept], dtype=object)
-
-    text = F.when(F.col("cut.n_removed") > 0, F.pandas_udf(decode, "string")("cut.kept")).otherwise(F.col("row.text"))
-    return cut_repeats(docs, length).select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+    text = F.when(F.col("cut.n_removed") > 0, F.col("cut.kept")).otherwise(F.col("row.text"))
+    cut = cut_repeats(docs, length, as_text=True)
+    return cut.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def run_cut_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
