@@ -28,7 +28,7 @@ from shelfwise.llm.tables import keep, read_table, release_memory
 #: Ends that a piece of a merge holds.
 PIECE = 256
 #: Characters that are aligned at once, and tokens of both kinds in a share of the documents.
-BATCH, SHARE = 1 << 18, 3_000_000
+BATCH, SHARE = 1 << 18, 8_000_000
 #: Bits of an id within a pair of ids.
 ID = 20
 
@@ -220,7 +220,7 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
 
     def judge(docs: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
         pairs = pairs.sort_values("pair")
-        known, n_docs, most = (pairs[c].to_numpy(np.int64) for c in ("pair", "n", "most"))
+        known, n_docs, best = (pairs[c].to_numpy() for c in ("pair", "n", "best"))
         names, out = id_names(max(len(byte_tokens(a_path)), len(sentence_pieces(b_path)[1]))), []
         for part in slices(docs, docs["a_last"].str.len(), BATCH):
             doc, pair, n = linked_pairs(part)
@@ -229,7 +229,7 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
             out.append(pd.DataFrame({
                 "doc_id": part["doc_id"].to_numpy(), "n_a": part["a_last"].str.len().to_numpy(),
                 "n_b": part["b_last"].str.len().to_numpy(), "n_groups": [ends.count(1) for ends in part["a_last"]],
-                "n_links": total(n), "n_best": total(n * (n_docs[at] == most[at])), "count_sum": total(n * n_docs[at]),
+                "n_links": total(n), "n_best": total(n * best[at]), "count_sum": total(n * n_docs[at]),
                 "groups": write_groups(part, names)}))
         release_memory()
         return pd.concat(out)
@@ -240,7 +240,7 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     counts = keep(tokens.drop("doc_id").mapInPandas(count, "share long, pair long, here long"), "linked-pairs")
     totals = counts.groupBy("pair").agg(F.sum("here").alias("n")).withColumn("a", F.shiftright("pair", ID))
     best = totals.groupBy("a").agg(F.max("n").alias("most"))  # a row for each id of a vocabulary at most
-    judged = counts.select("share", "pair").join(totals.join(best, "a"), "pair").select("share", "pair", "n", "most")
+    judged = counts.select("share", "pair").join(totals.join(best, "a"), "pair").select("share", "pair", "n", (F.col("n") == F.col("most")).alias("best"))
     return tokens.groupBy("share").cogroup(judged.groupBy("share")).applyInPandas(
         judge, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
 

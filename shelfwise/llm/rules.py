@@ -146,7 +146,8 @@ def apply_quality_rules(docs: DataFrame, least_words: int = 50, most_repeated: i
     measured = measured.withColumn("_characters", shares(F.col("_characters")))
     sound = measured.where(~F.col("base_failed") & F.col("lang").isNotNull())
     averages = sound.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.array(
-        *[F.avg(F.col("_characters")[i]) for i in range(len(CLASSES) + 2)]).alias("characters")).where(F.col("n") >= documents_needed).collect()  # a row for each language
+        *[F.avg(F.col("_characters")[i]) for i in range(len(CLASSES) + 2)]).alias("characters"))
+    averages = averages.where(F.col("n") >= documents_needed).collect()  # a row for each language
     if not averages:
         return measured.withColumn("kept", ~F.col("base_failed"))
     known = F.col("lang").isin([r["lang"] for r in averages])
