@@ -22,7 +22,8 @@ def persons(raw_customers: DataFrame) -> DataFrame:
     email = fold_key(present("email"))
     single = F.length(email) - F.length(F.replace(email, F.lit("@"))) == 1
     customers = clean_customers(raw_customers).where(F.col("customer_id").isNotNull())
-    return (customers.groupBy(F.when(single, email).alias("_email"), F.when(~F.coalesce(single, F.lit(False)), F.col("customer_id")).alias("_alone"))
+    alone = F.when(~F.coalesce(single, F.lit(False)), F.col("customer_id"))
+    return (customers.groupBy(F.when(single, email).alias("_email"), alone.alias("_alone"))
             .agg(F.min("customer_id").alias("person_id"), F.array_sort(F.collect_set("customer_id")).alias("customer_ids"),
                  F.min("signup_date").alias("signup_date")).drop("_email", "_alone"))
 
