@@ -309,3 +309,53 @@ waits AS (SELECT genre, CAST(timezone('UTC', delivered_at) AS DATE) - day AS day
 SELECT genre, COUNT(*) AS orders, AVG(days) AS lead_days_avg, MEDIAN(days) AS lead_days_median
 FROM waits GROUP BY genre
 """
+
+
+# ---------------------------------------------------------------- backlog
+
+def order_backlog_by_day(events: DataFrame, stuck_after_days: int = 14) -> DataFrame:
+    """Per calendar day: orders that are placed or shipped at its end (UTC), and those of both that are stuck.
+
+    An order is stuck once its latest change is over ``stuck_after_days`` before midnight. Each status
+    an order ends a day with adds one on that day and takes it away on the day of the next change, so the
+    backlog is a running sum over one row per day, and no order is repeated for every day it waits.
+    """
+    changes = status_changes(events)
+    day_ends = (changes.groupBy("order_id", utc_day("changed_at").alias("_day"))
+                .agg(F.max(F.struct("changed_at", "event_id", "status")).alias("_last")))
+    until = F.lead("_day").over(Window.partitionBy("order_id").orderBy("_day"))
+    waits = (day_ends.select("_day", until.alias("_until"), (F.col("_last.status") == "Placed").cast("bigint").alias("_placed"),
+                             (F.col("_last.status") == "Shipped").cast("bigint").alias("_shipped"))
+             .where(F.col("_placed") + F.col("_shipped") > 0))
+    stuck_from = F.date_add("_day", stuck_after_days)
+    stuck = (F.col("_until").isNull() | (F.col("_until") > stuck_from)).cast("bigint")
+
+    def step(day, placed, shipped, stuck):
+        return F.struct(day.alias("day"), placed.alias("placed"), shipped.alias("shipped"), stuck.alias("stuck"))
+
+    none = F.lit(0).cast("bigint")
+    steps = waits.select(F.inline(F.array(
+        step(F.col("_day"), F.col("_placed"), F.col("_shipped"), none), step(stuck_from, none, none, stuck),
+        step(F.col("_until"), -F.col("_placed"), -F.col("_shipped"), -stuck))))
+    sums = steps.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("placed", "shipped", "stuck")])
+    calendar = (changes.agg(utc_day(F.min("changed_at")).alias("_first"), utc_day(F.max("changed_at")).alias("_end"))
+                .select(F.explode(F.sequence("_first", "_end")).alias("day")))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (calendar.join(sums, "day", "left")
+            .select("day", *[F.coalesce(F.sum(c).over(so_far), none).alias(c) for c in ("placed", "shipped", "stuck")]))
+
+
+def run_order_backlog_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_backlog_by_day(read_feed(spark, source_dir, "order_events"))
+
+
+ORDER_BACKLOG_BY_DAY_SQL = CLEAN_EVENTS_CTE + """,
+spans AS (SELECT status, timezone('UTC', changed_at) AS since,
+                 LEAD(timezone('UTC', changed_at)) OVER (PARTITION BY order_id ORDER BY changed_at, event_id) AS until FROM ev),
+days AS (SELECT UNNEST(generate_series(MIN(since)::DATE, MAX(since)::DATE, INTERVAL 1 DAY))::DATE AS day FROM spans)
+SELECT day, COUNT(*) FILTER (status = 'Placed') AS placed, COUNT(*) FILTER (status = 'Shipped') AS shipped,
+       COUNT(*) FILTER (status IS NOT NULL AND since < day + 1 - INTERVAL 14 DAY) AS stuck
+FROM days LEFT JOIN (FROM spans WHERE status IN ('Placed', 'Shipped')) s
+  ON s.since < day + 1 AND (s.until IS NULL OR s.until >= day + 1)
+GROUP BY day
+"""

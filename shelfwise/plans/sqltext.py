@@ -2,8 +2,8 @@
 
 The report and job modules build their DuckDB statements from these pieces. Each query's
 SQL is a plain statement over the raw exports (views named ``shoppers``, ``books``,
-``book_orders``, ``book_reviews``, ``order_events``, ``shopper_updates``), used by the
-tests to check the Spark plans row for row.
+``book_orders``, ``book_reviews``, ``order_events``, ``shopper_updates``, ``shelf_entries``),
+used by the tests to check the Spark plans row for row.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("shoppers", "books", "book_orders", "book_reviews", "order_events", "shopper_updates")
+TABLES = ("shoppers", "books", "book_orders", "book_reviews", "order_events", "shopper_updates", "shelf_entries")
 
 
 def duck(sf_dir: str, sql: str) -> list[tuple]:
