@@ -34,11 +34,11 @@ def run_shelf_to_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
 
 SHELF_TO_PURCHASE_SQL = BASE_CTES + """,
 pairs AS (SELECT customer_id, book_id, CAST(timezone('UTC', MIN(added_at)) AS DATE) AS day FROM shelf_entries GROUP BY 1, 2),
-flags AS (SELECT day,
-    EXISTS (FROM enriched e WHERE e.customer_id = s.customer_id AND e.book_id = s.book_id AND e.order_date < s.day) AS early,
-    EXISTS (FROM enriched e WHERE e.customer_id = s.customer_id AND e.book_id = s.book_id
-            AND e.order_date BETWEEN s.day AND s.day + 90) AS late
-  FROM pairs s)
+lines AS MATERIALIZED (SELECT customer_id, book_id, order_date FROM enriched WHERE order_date IS NOT NULL),
+flags AS (SELECT s.day, COALESCE(bool_or(e.order_date < s.day), FALSE) AS early,
+                 COALESCE(bool_or(e.order_date BETWEEN s.day AND s.day + 90), FALSE) AS late
+          FROM pairs s LEFT JOIN lines e ON e.customer_id = s.customer_id AND e.book_id = s.book_id
+          GROUP BY s.customer_id, s.book_id, s.day)
 SELECT date_trunc('month', day)::DATE AS month, COUNT(*) AS shelved, COUNT(*) FILTER (early) AS bought_before,
        COUNT(*) FILTER (late AND NOT early) AS bought_after,
        COUNT(*) FILTER (late AND NOT early) / NULLIF(COUNT(*) FILTER (NOT early), 0) AS share
