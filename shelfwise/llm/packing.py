@@ -1,6 +1,7 @@
 """Packing documents into training sequences with related documents side by side.
 
-Documents are dealt out to shards. Each shard builds an inverted index of its words and
+Documents are dealt out to shards by a rare word each, which related documents tend to
+have in common, however many shards there are. Each shard builds an inverted index of its words and
 scores by BM25 with document frequencies from the whole corpus. A seed document opens a
 window; the index returns its unused neighbours, best first, and they fill the window. A
 document that doesn't fit is cut, and what is left of it is the seed of the next window,
@@ -70,15 +71,59 @@ def encode_plain(text: str, path: str) -> np.ndarray:
         return np.frombuffer(vocabulary(path).encode([text])[0], "<u4")
 
 
-def word_hashes(ids: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """A 64-bit hash for each word: tokens up to the next that starts with white space."""
-    starts = np.flatnonzero(opens[ids])
-    if not len(starts) or starts[0]:
-        starts = np.concatenate([[0], starts])
+def hash_words(docs: list[np.ndarray], opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word of some documents, its highest token id, and where each document's words start.
+
+    A word is a token and those after it, up to the next that starts with white space.
+    """
+    ids = np.concatenate(docs)
+    firsts = np.cumsum([0] + [len(d) for d in docs[:-1]])
+    begins = opens[ids]
+    begins[firsts] = True
+    starts = np.flatnonzero(begins)
     within = np.arange(len(ids)) - np.repeat(starts, np.diff(np.append(starts, len(ids))))
     mixed = (ids.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> np.uint64(31))) * (2 * within.astype(np.uint64) + np.uint64(1))
-    return np.add.reduceat(mixed, starts) * np.uint64(0xBF58476D1CE4E5B9)
+    return (np.add.reduceat(mixed, starts) * np.uint64(0xBF58476D1CE4E5B9), np.maximum.reduceat(ids, starts),
+            np.searchsorted(starts, firsts))
+
+
+def in_groups(docs: list[np.ndarray], size: int = 100_000) -> Iterator[list[np.ndarray]]:
+    """The documents in groups of about ``size`` tokens, so that small ones are handled together."""
+    group, held = [], 0
+    for doc in docs:
+        group.append(doc)
+        held += len(doc)
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
+def distinct_words(docs: list[np.ndarray], opens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each document the sorted hashes of its words, and how often it has each."""
+    for group in in_groups(docs):
+        hashes, _, firsts = hash_words(group, opens)
+        for words in np.split(hashes, firsts[1:]):
+            yield np.unique(words, return_counts=True)
+
+
+def topic_words(docs: list[np.ndarray], opens: np.ndarray) -> np.ndarray:
+    """The hash of one word for each document; the more rare words two have in common, the likelier it is the same.
+
+    Byte-pair vocabularies number tokens from frequent to rare, so a word's highest id stands for its
+    rarity. Words race with that speed and a luck that depends on the word alone; the first wins.
+    """
+    winners = []
+    for group in in_groups(docs):
+        hashes, rarity, firsts = hash_words(group, opens)
+        luck = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+        time = -np.log(((luck >> np.uint64(11)) + 0.5) / 2.0 ** 53) / (rarity + 1.0)
+        best = np.minimum.reduceat(time, firsts)
+        at = np.flatnonzero(time == np.repeat(best, np.diff(np.append(firsts, len(time)))))
+        winners.append(hashes[at[np.searchsorted(at, firsts)]])
+    return np.concatenate(winners) if winners else np.zeros(0, np.uint64)
 
 
 def unpack(packed: bytes, opens: np.ndarray) -> np.ndarray:
@@ -92,7 +137,7 @@ def count_shared_words(tokens: DataFrame, path: str) -> DataFrame:
     """
     def count(shard: pd.DataFrame) -> pd.DataFrame:
         opens = encoding(path)[1]
-        words, n = np.unique(np.concatenate([np.unique(word_hashes(unpack(p, opens), opens)) for p in shard["ids"]]),
+        words, n = np.unique(np.concatenate([w for w, _ in distinct_words([unpack(p, opens) for p in shard["ids"]], opens)]),
                              return_counts=True)
         return pd.DataFrame({"shard": shard["shard"].iloc[0], "word": words.view(np.int64), "here": n})
 
@@ -106,7 +151,7 @@ class Index:
     """Inverted index of a shard's documents for BM25, over the words (sorted hashes) that they share."""
 
     def __init__(self, docs: list[np.ndarray], opens: np.ndarray, words: np.ndarray, rarity: np.ndarray, average: float):
-        found = [np.unique(word_hashes(d, opens), return_counts=True) for d in docs]
+        found = list(distinct_words(docs, opens))
         hashes, counts = (np.concatenate([f[i] for f in found]) for i in (0, 1))
         doc = np.repeat(np.arange(len(docs)), [len(f[0]) for f in found])
         word = np.searchsorted(words, hashes)
@@ -167,6 +212,20 @@ def fill_windows(lengths: np.ndarray, index: Index, window: int) -> Iterator[tup
             seed, waiting = doc, []
 
 
+def deal_to_shards(tokens: DataFrame, total: int, per_shard: int = SHARD) -> DataFrame:
+    """Adds the shard of each document (row, size, topic): one for each topic, several for topics of many tokens.
+
+    ``total`` is the sum of the sizes. A topic is split into parts of a 32nd of a shard, so
+    that shards stay about equal.
+    """
+    part = per_shard / 32
+    large = keep(tokens.groupBy("topic").agg(F.sum("size").alias("held")).where(F.col("held") > part)
+                 .select("topic", F.ceil(F.col("held") / part).alias("parts")), "large-topics")
+    piece = F.coalesce(F.pmod(F.xxhash64("row"), F.col("parts")), F.lit(0))
+    return (tokens.join(large, "topic", "left")
+            .withColumn("shard", F.pmod(F.xxhash64("topic", piece), F.lit(parts_for(total, per_shard)))).drop("topic", "parts"))
+
+
 def pack_documents(docs: DataFrame, path: str, window: int = 1024) -> DataFrame:
     """Documents (doc_id, text) -> the pieces of packed sequences.
 
@@ -181,16 +240,17 @@ def pack_documents(docs: DataFrame, path: str, window: int = 1024) -> DataFrame:
         kind = np.uint16 if len(encoding(path)[1]) <= 1 << 16 else np.uint32
         for texts in batches:
             ids = [np.append(encode(t, path), SEPARATOR).astype(kind) for t in texts]
-            yield pd.DataFrame({"ids": [i.tobytes() for i in ids], "size": [len(i) for i in ids]})
+            yield pd.DataFrame({"ids": [i.tobytes() for i in ids], "size": [len(i) for i in ids],
+                                "topic": topic_words(ids, encoding(path)[1]).view(np.int64)})
         release_memory()
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    tokens = keep(docs.select("doc_id", F.pandas_udf(tokenize, "ids binary, size long")(text).alias("encoded"))
+    tokens = keep(docs.select("doc_id", F.pandas_udf(tokenize, "ids binary, size long, topic long")(text).alias("encoded"))
                   .select("doc_id", "encoded.*")
                   .withColumn("row", F.monotonically_increasing_id()), "document-ids")
 
     rows, size = tokens.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
-    tokens = tokens.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(parts_for(size, SHARD))))
+    tokens = deal_to_shards(tokens, size)
 
     def pack(shard: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         opens = encoding(path)[1]

@@ -8,7 +8,9 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from shelfwise.llm.bytepairs import decode, encode, encode_documents, read_ranks, tokenizer_file, vocabulary
-from shelfwise.llm.packing import SPLIT, Index, count_shared_words, encoding, pack_documents, word_hashes
+from shelfwise.llm.packing import (
+    SPLIT, Index, count_shared_words, deal_to_shards, distinct_words, encoding, pack_documents, topic_words,
+)
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +80,7 @@ def test_words_are_counted_one_by_one_over_all_shards(spark, path):
     rng = np.random.default_rng(2)
     docs = [rng.integers(300, 50_000, 3000).astype(np.uint16) for _ in range(60)]
     rows = [(i % 3, d.tobytes()) for i, d in enumerate(docs)]
-    expected = Counter(w for d in docs for w in set(word_hashes(d, encoding(path)[1]).view(np.int64).tolist()))
+    expected = Counter(w for words, _ in distinct_words(docs, encoding(path)[1]) for w in words.view(np.int64).tolist())
     found = count_shared_words(spark.createDataFrame(rows, "shard long, ids binary"), path).collect()
     assert found and all(expected[r.word] == r.n for r in found)
 
@@ -88,8 +90,24 @@ def test_neighbours_are_scored_by_all_shared_words():
     docs = [np.arange(60), *[np.array([i, *range(100 + 50 * i, 149 + 50 * i)]) for i in range(20)], np.arange(20, 60),
             *[np.arange(20, 60)[i::2].repeat(2) for i in range(2)]]
     opens = np.ones(2000, bool)
-    hashes = [word_hashes(d, opens) for d in docs]
-    words, n = np.unique(np.concatenate([np.unique(h) for h in hashes]), return_counts=True)
+    words, n = np.unique(np.concatenate([w for w, _ in distinct_words(docs, opens)]), return_counts=True)
     index = Index(docs, opens, words[n > 1], np.log1p((len(docs) - n + 0.5) / (n + 0.5))[n > 1], 50)
     found = index.neighbours(0, np.arange(len(docs)) > 0).tolist()
     assert found[0] == 21 and sorted(found) == list(range(1, len(docs)))
+
+
+def test_related_documents_share_a_shard(spark):
+    # made-up ids: every document has 100 common words; pairs also share 80 of 100 rare ones; 1,500 are one text
+    rng = np.random.default_rng(3)
+    docs, opens = [], np.ones(50_000, bool)
+    for _ in range(500):
+        shared = rng.integers(5000, 50_000, 80)
+        docs += [np.concatenate([np.arange(100), shared, rng.integers(5000, 50_000, 20)]) for _ in range(2)]
+    docs += [np.arange(300, 500)] * 1500
+    rows = [(i, 200, t) for i, t in enumerate(topic_words(docs, opens).view(np.int64).tolist())]
+    tokens = spark.createDataFrame(rows, "row long, size long, topic long")
+    for shards in (2, 10):  # a shard holds hundreds of documents, so that a pair is small beside its 32nd part
+        dealt = deal_to_shards(tokens, 500_000, 500_000 // shards).toPandas().sort_values("row")["shard"].to_numpy()
+        assert len(dealt) == len(docs) and len(set(dealt)) == shards
+        assert (dealt[:1000:2] == dealt[1:1000:2]).mean() > 0.6
+        assert np.bincount(dealt).max() < 2 * len(docs) / shards
