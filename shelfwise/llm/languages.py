@@ -16,6 +16,7 @@ WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 4
 #: Documents that the frequencies are learned from, words and letter groups that are kept, words a worker remembers.
 SAMPLE, KNOWN, REMEMBERED = 20_000, 60_000, 300_000
+SMOOTHING = 10
 
 
 class LanguageModel(dict):
@@ -31,10 +32,15 @@ class LanguageModel(dict):
         self.update(self.words)
 
     def log_frequencies(self, counts: pd.DataFrame) -> tuple[dict[str, int], np.ndarray]:
-        """Rows (lang, item, n) -> the row number of each item, and its smoothed log share in each language."""
+        """Rows (lang, item, n) -> the row number of each item, and its smoothed log share in each language.
+
+        Each language is given ``SMOOTHING`` items more, shared out as in all languages together. A language
+        with little text thus gives no more to items that it lacks than their share in the whole.
+        """
         items = {item: i for i, item in enumerate(counts["item"].unique())}
-        table = np.full((len(items), len(self.languages)), 0.5)
-        table[counts["item"].map(items), counts["lang"].map(self.languages.index)] += counts["n"]
+        table = np.zeros((len(items), len(self.languages)))
+        table[counts["item"].map(items), counts["lang"].map(self.languages.index)] = counts["n"]
+        table += SMOOTHING * table.sum(axis=1, keepdims=True) / max(1, table.sum())
         return items, np.log(table / table.sum(axis=0)) if items else table
 
     def back_off(self, words: list[str]) -> np.ndarray:

@@ -8,6 +8,7 @@ from shelfwise.llm.languages import identify_languages, learn_languages
 from shelfwise.llm.quality import learn_quality, score_quality
 from shelfwise.llm.rules import apply_quality_rules
 from shelfwise.llm.sharding import shard_by_tree
+from shelfwise.llm.tables import held_out, read_table
 from shelfwise.llm.urls import RULES, judge_urls
 
 
@@ -110,3 +111,14 @@ def test_shards_are_equal_and_gapless(documents, odd_texts):
     assert len(found) == len(texts) and len(sizes) == 10 and sizes.max() < 1.1 * sizes.min()
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in found.groupby("shard")["slot"])
     assert shard_by_tree(documents([]), 10).count() == 0
+
+
+def test_a_language_with_few_documents_is_not_favoured(spark, sf_mid):
+    docs = read_table(spark, sf_mid, "documents").where("text is not null and lang is not null")
+    rows = docs.where(held_out(F.col("doc_id")) & (F.col("lang") == "en")).select("text").collect()
+    snippets = [" ".join(words[i:i + 5]) for words in (r.text.split() for r in rows) for i in range(0, min(len(words), 200), 25)]
+    german = docs.where((F.col("lang") == "de") & ~held_out(F.col("doc_id")))
+    few = german.orderBy("doc_id").limit(6)
+    errors = [sum(model.predict(s)[0] == "de" for s in snippets) for model in (
+        learn_languages(docs), learn_languages(docs.where("lang != 'de'").unionByName(few)))]
+    assert errors[1] <= errors[0] < 0.01 * len(snippets)
