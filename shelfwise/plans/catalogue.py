@@ -169,7 +169,8 @@ def reviewer_bias(valid_reviews: DataFrame, min_reviews: int = 5,
     """Reviewers who rate consistently above or below other readers of the same books."""
     reviews = (valid_reviews.distinct()
                .where(F.col("customer_id").isNotNull() & F.col("book_id").isNotNull()))
-    book_means = reviews.groupBy("book_id").agg(F.avg("rating").alias("_book_mean"))
+    # stored first, so that Spark can split the bestseller's reviews in the join
+    book_means = reviews.groupBy("book_id").agg(F.avg("rating").alias("_book_mean")).checkpoint()
     return (reviews.join(book_means, "book_id")
             .groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("reviews"),

@@ -5,7 +5,9 @@ import io
 import re
 from dataclasses import replace
 
-from shelfwise.plans import fulfilment, nightly, quality, sales
+import pytest
+
+from shelfwise.plans import catalogue, fulfilment, nightly, quality, sales
 from shelfwise.sources.exports import read_exports
 
 
@@ -36,24 +38,38 @@ def test_conflicting_ids_shuffle_once(spark, sf_small):
     assert len(exchanges) == 1
 
 
-def test_busiest_customer_is_split_in_the_customer_join(spark, sf_small):
+@pytest.fixture
+def splitting(spark):
+    """Settings under which a join splits even the small partitions of the test tables."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2KB",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2KB",
                 "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "0.1"}
     before = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        exports = read_exports(spark, sf_small)
-        # a partition is split between the tasks that wrote it, so there have to be several
-        df = nightly.clean_exports(replace(exports, orders=exports.orders.repartition(8))).orders
-        df.collect()
-        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def plan_that_ran(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_busiest_customer_is_split_in_the_customer_join(spark, sf_small, splitting):
+    exports = read_exports(spark, sf_small)
+    # a partition is split between the tasks that wrote it, so there have to be several
+    df = nightly.clean_exports(replace(exports, orders=exports.orders.repartition(8))).orders
+    assert "skew=true" in plan_that_ran(df)
+
+
+def test_reviews_of_the_bestseller_are_split(spark, sf_small, splitting):
+    reviews = nightly.clean_exports(read_exports(spark, sf_small)).reviews
+    assert "skew=true" in plan_that_ran(catalogue.reviewer_bias(reviews))
 
 
 def test_top_k_per_group_limits_before_the_shuffle(spark, sf_small):
