@@ -90,6 +90,9 @@ ORDER_EVENTS_DEDUPE_SQL = "SELECT DISTINCT event_id, order_id, status, changed_a
 
 # ---------------------------------------------------------------- daily status counts
 
+CLOSED_DAY_SCHEMA = "day date, status string, events bigint, orders bigint"
+
+
 def daily_counts_stream(spark: SparkSession, source_dir: str, out_dir: str,
                         lateness_hours: int = fulfilment.DEFAULT_LATENESS_HOURS,
                         files_per_batch: int | None = None) -> None:
@@ -121,7 +124,7 @@ def run_daily_status_counts_stream(spark: SparkSession, source_dir: str) -> Data
     out = new_run_dir(spark, "daily-status")
     daily_counts_stream(spark, source_dir, out)
     daily_counts_stream(spark, source_dir, out)
-    closed = spark.read.parquet(f"{out}/closed_days").select("day", "status", "events", "orders")
+    closed = spark.read.schema(CLOSED_DAY_SCHEMA).parquet(f"{out}/closed_days")  # on a short feed none is closed
     current = fulfilment.daily_status_counts(read_feed(spark, source_dir, "order_events"))
     still_open = current.join(closed.select("day").distinct(), "day", "left_anti")
     return closed.unionByName(still_open.select("day", "status", "events", "orders"))

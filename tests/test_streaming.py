@@ -6,9 +6,11 @@ import shutil
 
 import pyarrow.parquet as pq
 
+import pytest
+
 from shelfwise.plans import changes, fulfilment, nightly, reports
 from shelfwise.streaming import ingest, state
-from tests.support import assert_same, duck
+from tests.support import TABLES, assert_same, duck
 
 
 def _land_in_parts(src_dir: str, name: str, dest: str, parts: int, reverse: bool = True):
@@ -95,3 +97,18 @@ def test_genre_revenue_stream_matches_batch(spark, sf_small, scratch):
     state.genre_revenue_stream(spark, landing, sf_small, out, files_per_batch=1)
     assert_same(state.current_genre_revenue(spark, out),
                 duck(sf_small, reports.GENRE_POPULARITY_SQL))
+
+
+@pytest.fixture
+def in_folders(sf_small, scratch):
+    """The small tables, each a folder of part files as Spark writes them."""
+    for name in TABLES:
+        os.makedirs(folder := os.path.join(scratch, f"{name}.parquet"))
+        for k, path in enumerate(_land_in_parts(sf_small, name, scratch, parts=2)):
+            os.replace(path, os.path.join(folder, f"part-{k}.parquet"))
+    return scratch
+
+
+def test_daily_counts_of_a_feed_in_a_folder(spark, sf_small, in_folders):
+    assert_same(state.run_daily_status_counts_stream(spark, in_folders),
+                duck(sf_small, fulfilment.DAILY_STATUS_COUNTS_SQL))
