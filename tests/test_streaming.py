@@ -112,3 +112,7 @@ def in_folders(sf_small, scratch):
 def test_daily_counts_of_a_feed_in_a_folder(spark, sf_small, in_folders):
     assert_same(state.run_daily_status_counts_stream(spark, in_folders),
                 duck(sf_small, fulfilment.DAILY_STATUS_COUNTS_SQL))
+
+
+def test_genre_revenue_of_orders_in_a_folder(spark, sf_small, in_folders):
+    assert_same(state.run_streaming_genre_revenue(spark, in_folders), duck(sf_small, reports.GENRE_POPULARITY_SQL))
