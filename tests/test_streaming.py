@@ -116,3 +116,7 @@ def test_daily_counts_of_a_feed_in_a_folder(spark, sf_small, in_folders):
 
 def test_genre_revenue_of_orders_in_a_folder(spark, sf_small, in_folders):
     assert_same(state.run_streaming_genre_revenue(spark, in_folders), duck(sf_small, reports.GENRE_POPULARITY_SQL))
+
+
+def test_order_ingest_from_a_folder(spark, sf_small, in_folders):
+    assert_same(ingest.run_streaming_order_ingest(spark, in_folders), duck(sf_small, nightly.CLEAN_AND_ENRICH_SQL))
