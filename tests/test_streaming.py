@@ -120,3 +120,7 @@ def test_genre_revenue_of_orders_in_a_folder(spark, sf_small, in_folders):
 
 def test_order_ingest_from_a_folder(spark, sf_small, in_folders):
     assert_same(ingest.run_streaming_order_ingest(spark, in_folders), duck(sf_small, nightly.CLEAN_AND_ENRICH_SQL))
+
+
+def test_review_ingest_from_a_folder(spark, sf_small, in_folders):
+    assert_same(ingest.run_streaming_review_ingest(spark, in_folders), duck(sf_small, nightly.VALID_RATINGS_SQL))
