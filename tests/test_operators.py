@@ -128,6 +128,15 @@ def test_book_pairs_count_groups_in_common(spark):
     assert [tuple(r) for r in book_pairs(shelves, ["shelf"], 2).collect()] == [("A", "B", 2, 41)]
 
 
+def test_a_very_large_shelf_does_not_pair_all_its_books(spark):
+    from shelfwise.operators.baskets import book_pairs
+    # 60,000 books on one shelf would be 1.8 billion pairs; each is also on a shelf with one other book
+    books = spark.range(60_000).selectExpr("format_string('B%06d', id) AS book_id", "1 AS weight", "id DIV 2 AS shelf")
+    shelves = books.unionByName(books.withColumn("shelf", F.lit(-1).cast("long")))
+    pairs = book_pairs(shelves, ["shelf"], 2)
+    assert pairs.agg(F.count("*"), F.min("common"), F.max("product")).first()[:] == (30_000, 2, 2)
+
+
 def test_book_similarity_candidates_match_self_join(spark, sf_mid):
     from shelfwise.plans import catalogue
     from shelfwise.plans.nightly import cleaned
