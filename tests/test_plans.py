@@ -6,9 +6,11 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.plans import catalogue, fulfilment, nightly, quality, sales
 from shelfwise.sources.exports import read_exports
+from tests import builders
 
 
 def plan(df) -> str:
@@ -67,6 +69,18 @@ def test_busiest_customer_is_split_in_the_customer_join(spark, sf_small, splitti
     assert "skew=true" in plan_that_ran(df)
 
 
+def test_enrichment_neither_sorts_nor_gathers_the_bestseller(spark, splitting):
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    lines = [(f"O{i}", "C1", "B1", "1", "2024-01-01", "Delivered") for i in range(400)]
+    df = nightly.clean_exports(builders.exports(spark, orders=lines)).orders
+    try:
+        per_task = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 400 and max(per_task) < 300
+        assert "SortMergeJoin" not in plan_that_ran(df)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.skewJoin.enabled")
+
+
 def test_reviews_of_the_bestseller_are_split(spark, sf_small, splitting):
     reviews = nightly.clean_exports(read_exports(spark, sf_small)).reviews
     assert "skew=true" in plan_that_ran(catalogue.reviewer_bias(reviews))
