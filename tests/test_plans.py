@@ -8,7 +8,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.plans import catalogue, fulfilment, nightly, quality, sales
+from shelfwise.plans import catalogue, fulfilment, learning, nightly, quality, sales
 from shelfwise.sources.exports import read_exports
 from tests import builders
 
@@ -89,3 +89,7 @@ def test_reviews_of_the_bestseller_are_split(spark, sf_small, splitting):
 def test_top_k_per_group_limits_before_the_shuffle(spark, sf_small):
     text = plan(sales.run_monthly_bestsellers(spark, sf_small))
     assert text.count("WindowGroupLimit") >= 2
+
+
+def test_segments_are_learned_from_stored_figures(spark, sf_small):
+    assert "Scan parquet" not in plan(learning.run_customer_segments(spark, sf_small))
