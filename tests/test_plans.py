@@ -93,3 +93,10 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, sf_small):
 
 def test_segments_are_learned_from_stored_figures(spark, sf_small):
     assert "Scan parquet" not in plan(learning.run_customer_segments(spark, sf_small))
+
+
+def test_order_days_are_loaded_from_lines_enriched_once(spark, sf_small, monkeypatch):
+    plans, load = [], nightly.load_order_days
+    monkeypatch.setattr(nightly, "load_order_days", lambda orders, *rest: (plans.append(plan(orders)), load(orders, *rest)))
+    nightly.run_incremental_order_load(spark, sf_small)
+    assert len(plans) == 2 and not any("Join" in text for text in plans)
