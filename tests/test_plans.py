@@ -8,6 +8,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators import enrich
 from shelfwise.plans import catalogue, fulfilment, learning, nightly, quality, sales
 from shelfwise.sources.exports import read_exports
 from tests import builders
@@ -81,6 +82,16 @@ def test_enrichment_neither_sorts_nor_gathers_the_bestseller(spark, splitting):
         spark.conf.unset("spark.sql.adaptive.skewJoin.enabled")
 
 
+def test_only_bestsellers_have_copies_of_their_catalogue_rows(spark):
+    lines = [(f"O{i}", "C1", f"B{i}", "1", "2024-01-01", "Delivered") for i in range(2, 2002)]
+    lines += [(f"X{i}", "C1", "B1", "1", "2024-01-01", "Delivered") for i in range(10)]
+    e = builders.exports(spark, orders=lines)
+    priced = spark.createDataFrame([(f"B{i}", "Title") for i in range(1, 2002)], "book_id string, title string")
+    dealt = enrich.dealt_books(priced, enrich.bestsellers(e.orders))
+    assert {r["_book_id"]: r["count"] for r in dealt.groupBy("_book_id").count().where("count > 1").collect()} == {"B1": 16}
+    assert dealt.count() == 2000 + 16
+
+
 def test_reviews_of_the_bestseller_are_split(spark, sf_small, splitting):
     reviews = nightly.clean_exports(read_exports(spark, sf_small)).reviews
     assert "skew=true" in plan_that_ran(catalogue.reviewer_bias(reviews))
