@@ -8,7 +8,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import enrich
+from shelfwise.operators import cleaning, enrich
 from shelfwise.plans import catalogue, fulfilment, learning, nightly, quality, sales
 from shelfwise.sources.exports import read_exports
 from tests import builders
@@ -92,6 +92,11 @@ def test_only_bestsellers_have_copies_of_their_catalogue_rows(spark):
     assert dealt.count() == 2000 + 16
 
 
+def test_date_check_does_not_broadcast_the_customers(spark, sf_small):
+    exports = read_exports(spark, sf_small)
+    assert "BroadcastHashJoin" not in plan(cleaning.order_date_problems(exports.customers, exports.orders))
+
+
 def test_reviews_of_the_bestseller_are_split(spark, sf_small, splitting):
     reviews = nightly.clean_exports(read_exports(spark, sf_small)).reviews
     assert "skew=true" in plan_that_ran(catalogue.reviewer_bias(reviews))
