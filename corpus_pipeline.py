@@ -17,6 +17,8 @@ from shelfwise.llm.simhash import drop_near_copies
 from shelfwise.llm.suffixes import drop_repeats
 from shelfwise.llm.tables import keep, read_table
 
+PASSAGE = 272  # bytes, about 50 words; the shortest that can be looked for
+
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality model, learned from the labels, rates 0.5 or more."""
@@ -37,8 +39,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without passages of 400 bytes or more that occur more than once."""
-    return drop_repeats(docs).withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
+    """The documents without passages of some 50 words or more that occur more than once."""
+    return drop_repeats(docs, PASSAGE).withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

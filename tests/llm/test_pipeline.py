@@ -45,3 +45,13 @@ def test_an_empty_table_gives_nothing(spark, scratch, corpus):
     docs.limit(0).write.parquet(f"{scratch}/empty/documents.parquet")
     spark.read.parquet(f"{folder}/labels.parquet").write.parquet(f"{scratch}/empty/labels.parquet")
     assert corpus_pipeline.run(spark, f"{scratch}/empty").count() == 0
+
+
+def test_passages_of_fifty_words_go(spark, documents):
+    rng = random.Random(3)  # made-up words
+    def text(n):
+        return " ".join("".join(rng.choices("aeinrst", k=5)) for _ in range(n))
+    passage = text(55)
+    docs = documents([f"{text(60)} {passage} {text(60)}" for _ in range(2)])
+    left = corpus_pipeline.repeated_passages(spark, docs, "").collect()
+    assert len(left) == 2 and all(passage not in r.text and len(r.text.split()) >= 119 for r in left)
