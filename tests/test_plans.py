@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning, enrich
 from shelfwise.plans import catalogue, fulfilment, learning, nightly, quality, sales
+from shelfwise.sources import exports as sources
 from shelfwise.sources.exports import read_exports
 from tests import builders
 
@@ -97,6 +98,24 @@ def test_date_check_does_not_broadcast_the_customers(spark, sf_small):
     assert "BroadcastHashJoin" not in plan(cleaning.order_date_problems(exports.customers, exports.orders))
 
 
+def test_large_exports_are_shuffled_to_more_tasks(spark, sf_small, monkeypatch):
+    size, number = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.shuffle.partitions"
+    before = spark.conf.get(number)
+    lines = read_exports(spark, sf_small).orders.count()
+    assert spark.conf.get(number) == before and spark.conf.get(size, None) is None  # one task can hold these
+    monkeypatch.setattr(sources, "LINES_PER_TASK", lines // 20)
+    try:
+        read_exports(spark, sf_small)
+        assert int(spark.conf.get(number)) in (20, 21) and spark.conf.get(size) == sources.TASK_SIZE
+        spark.conf.set(number, "30")
+        spark.conf.set(size, "1m")
+        read_exports(spark, sf_small)
+        assert spark.conf.get(number) == "30" and spark.conf.get(size) == "1m"
+    finally:
+        spark.conf.set(number, before)
+        spark.conf.unset(size)
+
+
 def test_reviews_of_the_bestseller_are_split(spark, sf_small, splitting):
     reviews = nightly.clean_exports(read_exports(spark, sf_small)).reviews
     assert "skew=true" in plan_that_ran(catalogue.reviewer_bias(reviews))
