@@ -94,7 +94,7 @@ def merge_ends(a: np.ndarray, b: np.ndarray, size: int = PIECE) -> tuple[np.ndar
 
 
 def align_texts(texts: list[str], a_path: str, b_path: str) -> pd.DataFrame:
-    """For each text the packed ids of both tokenizers, and for each of its tokens a byte that is 1 if its group ends there."""
+    """For each text the number of tokens of both, their packed ids, and a bit for each token that is 1 if its group ends there."""
     tokens, (model, pieces) = byte_tokens(a_path), sentence_pieces(b_path)
     found = []
     for text, b in zip(texts, model.encode(texts, num_threads=1)):
@@ -107,9 +107,12 @@ def align_texts(texts: list[str], a_path: str, b_path: str) -> pd.DataFrame:
     ends = [np.cumsum(np.fromiter(map(len, names), np.int64, len(names))[i]) for names, i in zip((tokens, pieces), ids)]
     last = [np.diff(group, append=-1) != 0 for group in merge_ends(*ends)]
     stops = [np.cumsum([len(f[k]) for f in found]).tolist() for k in (0, 1)]
-    cut = lambda values, at: [values[i:j].tobytes() for i, j in zip([0, *at], at)]
-    return pd.DataFrame({"a": cut(ids[0].astype(id_type(len(tokens))), stops[0]), "b": cut(ids[1].astype(id_type(len(pieces))), stops[1]),
-                         "a_last": cut(last[0], stops[0]), "b_last": cut(last[1], stops[1])})
+    cut = lambda values, at: [values[i:j] for i, j in zip([0, *at], at)]
+    columns = {}
+    for side, names, i, ends, at in zip("ab", (tokens, pieces), ids, last, stops):
+        columns |= {f"n_{side}": np.diff(at, prepend=0), side: [x.tobytes() for x in cut(i.astype(id_type(len(names))), at)],
+                    f"{side}_last": [np.packbits(x).tobytes() for x in cut(ends, at)]}
+    return pd.DataFrame(columns)
 
 
 def id_type(size: int) -> type:
@@ -124,11 +127,19 @@ def slices(rows: pd.DataFrame, sizes: pd.Series, most: int) -> Iterator[pd.DataF
 
 def unpack(docs: pd.DataFrame, side: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a tokenizer in all documents, and which of them are the last of their group."""
-    last = np.frombuffer(b"".join(docs[f"{side}_last"]), bool)
+    n = docs[f"n_{side}"].to_numpy(np.int64)
+    room = (n + 7) // 8 * 8  # the bits of each document fill whole bytes
+    bits = np.unpackbits(np.frombuffer(b"".join(docs[f"{side}_last"]), np.uint8))
+    last = bits[np.arange(n.sum()) + np.repeat(np.cumsum(room - n) - room + n, n)].astype(bool)
     ids = b"".join(docs[side])
     return np.frombuffer(ids, np.uint16 if len(ids) == 2 * len(last) else np.uint32).astype(np.int64), last
 
 
+def count_groups(docs: pd.DataFrame) -> list[int]:
+    """How many groups each document has."""
+    return [int.from_bytes(ends).bit_count() for ends in docs["a_last"]]
+
+
 def linked_pairs(docs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of ``align_texts`` -> each document's linked pairs of ids, and how many pairs of tokens have these ids.
 
@@ -145,7 +156,7 @@ def linked_pairs(docs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray
     partners = np.searchsorted(group_b, group_a, "right") - first
     left = np.repeat(np.arange(len(a)), partners)
     right = np.arange(len(left)) + np.repeat(first - np.cumsum(partners) + partners, partners)
-    doc = np.repeat(np.arange(len(docs)), [ends.count(1) for ends in docs["a_last"]])[group_a[left]]
+    doc = np.repeat(np.arange(len(docs)), count_groups(docs))[group_a[left]]
     keys = doc << 2 * ID | a[left] << ID | b[right]
     order = np.argsort(keys, kind="stable")
     keys, n = keys[order], (n_a[left] * n_b[right])[order]
@@ -169,7 +180,7 @@ def write_groups(docs: pd.DataFrame, names: list[np.ndarray]) -> list[str]:
         at = np.arange(len(ids)) + np.repeat(begin - np.cumsum(size) + size, size)
         out[at] = names[0][ids]
         out[at[last]] = names[sign][ids[last]]
-    stops = np.cumsum(docs["a_last"].str.len() + docs["b_last"].str.len()).tolist()
+    stops = np.cumsum(docs["n_a"].astype(np.int64) + docs["n_b"]).tolist()
     return ["".join(out[i:j])[:-1] for i, j in zip([0, *stops], stops)]
 
 
@@ -193,7 +204,7 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
                 found.insert(0, "share", share)
                 found.insert(0, "doc_id", part["doc_id"].to_numpy())
                 yield found
-                held += found["a_last"].str.len().sum() + found["b_last"].str.len().sum()
+                held += int(found["n_a"].sum() + found["n_b"].sum())
                 if held >= SHARE:
                     share, held = share + 1, 0
             batch = part = found = None  # free it before the next batch is read
@@ -212,7 +223,7 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
                 if held and following != share:
                     yield counted()
                 share = following
-                held += [linked_pairs(part)[1] for part in slices(rows, rows["a_last"].str.len(), BATCH)]
+                held += [linked_pairs(part)[1] for part in slices(rows, rows["n_a"], BATCH)]
             batch = rows = None  # free it before the next batch is read
         if held:
             yield counted()
@@ -222,13 +233,13 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
         pairs = pairs.sort_values("pair")
         known, n_docs, best = (pairs[c].to_numpy() for c in ("pair", "n", "best"))
         names, out = id_names(max(len(byte_tokens(a_path)), len(sentence_pieces(b_path)[1]))), []
-        for part in slices(docs, docs["a_last"].str.len(), BATCH):
+        for part in slices(docs, docs["n_a"], BATCH):
             doc, pair, n = linked_pairs(part)
             at, edges = np.searchsorted(known, pair), np.searchsorted(doc, np.arange(len(part) + 1))
             total = lambda values: np.diff(np.append(0, np.cumsum(values))[edges])
             out.append(pd.DataFrame({
-                "doc_id": part["doc_id"].to_numpy(), "n_a": part["a_last"].str.len().to_numpy(),
-                "n_b": part["b_last"].str.len().to_numpy(), "n_groups": [ends.count(1) for ends in part["a_last"]],
+                "doc_id": part["doc_id"].to_numpy(), "n_a": part["n_a"].to_numpy(),
+                "n_b": part["n_b"].to_numpy(), "n_groups": count_groups(part),
                 "n_links": total(n), "n_best": total(n * best[at]), "count_sum": total(n * n_docs[at]),
                 "groups": write_groups(part, names)}))
         release_memory()
@@ -236,7 +247,7 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     tokens = keep(docs.select("doc_id", text.alias("text")).mapInPandas(
-        align, f"doc_id {kind}, share long, a binary, b binary, a_last binary, b_last binary"), "aligned-tokens")
+        align, f"doc_id {kind}, share long, n_a int, a binary, a_last binary, n_b int, b binary, b_last binary"), "aligned-tokens")
     counts = keep(tokens.drop("doc_id").mapInPandas(count, "share long, pair long, here long"), "linked-pairs")
     totals = counts.groupBy("pair").agg(F.sum("here").alias("n")).withColumn("a", F.shiftright("pair", ID))
     best = totals.groupBy("a").agg(F.max("n").alias("most"))  # a row for each id of a vocabulary at most

@@ -61,3 +61,11 @@ def test_alignment_equals_brute_force(documents, odd_texts, monkeypatch):
     assert align_tokenizers(docs.limit(0), a_path, b_path).count() == 0
     twice = align_tokenizers(docs.where(F.col("doc_id").isNull()).union(docs.where(F.col("doc_id").isNull())), a_path, b_path)
     assert [r.count_sum for r in twice.collect()] == [2 * found[None][3]] * 2
+
+
+def test_ends_of_groups_take_a_bit_for_each_token():
+    texts = ["the river runs past the old mill and on to the sea", "", "ab"]
+    found = alignment.align_texts(texts, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    assert found["n_a"][0] > 8 and found["n_a"][1] == 0
+    for side in "ab":
+        assert found[f"{side}_last"].str.len().to_list() == [(n + 7) // 8 for n in found[f"n_{side}"]]
